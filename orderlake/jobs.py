@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.plans import approx, lineage, profiles, reports, sales
 from orderlake.plans.model import OrderModel
@@ -215,3 +216,48 @@ def new_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.product_price_history(read_feeds(spark, folder)["products"])
+
+
+# Jobs that store tables: ``root`` is a folder on shared storage they own.
+def gold_refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Recompute dim_user, dim_product and fact_daily_order and replace the stored tables.
+
+    Returns one row per gold table with the row count read back from storage.
+    """
+    m = _model(spark, folder)
+    tables = {"dim_user": m.dim_user, "dim_product": m.dim_product,
+              "fact_daily_order": m.fact_daily_order}
+    counts = []
+    for name, df in tables.items():
+        path = f"{root.rstrip('/')}/gold/{name}"
+        df.write.mode("overwrite").parquet(path)
+        counts.append(spark.read.parquet(path).groupBy().count()
+                      .select(F.lit(name).alias("table_name"), F.col("count").alias("row_count")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def csv_landing_roundtrip(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Export order lines as dated CSV folders, then read every folder back.
+
+    The first day is exported twice to show that rewriting a day replaces its
+    folder rather than adding to it.
+    """
+    from orderlake.sources.csv_files import data_day, export_dated_csv, read_dated_csv
+
+    items = read_feeds(spark, folder)["order_items"].withColumn("day", data_day(F.col("source_file")))
+    target = f"{root.rstrip('/')}/csv/order_items"
+    export_dated_csv(items, target, "order_items")
+    first_day = items.agg(F.min("day")).first()[0]
+    if first_day is not None:
+        export_dated_csv(items.where(F.col("day") == F.lit(first_day)), target, "order_items")
+    return read_dated_csv(spark, target, "order_items")
+
+
+def feed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed CSV lines that are malformed, with the reason."""
+    from orderlake.sources.lines import quarantine
+
+    return quarantine(read_table(spark, folder, "feed_lines"))
