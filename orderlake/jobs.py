@@ -261,3 +261,48 @@ def feed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     from orderlake.sources.lines import quarantine
 
     return quarantine(read_table(spark, folder, "feed_lines"))
+
+
+# Generators and samples.
+def generate_users(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.synthetic.generators import generate_users as gen
+
+    return gen(read_feeds(spark, folder)["users"])
+
+
+def generate_products(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.synthetic.generators import generate_products as gen
+
+    return gen(read_feeds(spark, folder)["products"])
+
+
+def generate_orders(spark: SparkSession, folder: str, n: int = 100_000,
+                    as_of: dt.datetime | None = None, seed: int = 42) -> DataFrame:
+    from orderlake.synthetic.generators import generate_orders as gen
+
+    return gen(spark, read_feeds(spark, folder)["users"], n, as_of, seed)
+
+
+def generate_order_items(spark: SparkSession, folder: str, m: int = 100_000,
+                         as_of: dt.datetime | None = None, seed: int = 42) -> DataFrame:
+    from orderlake.synthetic.generators import generate_order_items as gen
+
+    return gen(spark, read_feeds(spark, folder)["products"], m, as_of=as_of, seed=seed)
+
+
+def inject_duplicates(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:
+    from orderlake.operators.duplicates import inject_duplicates as inject
+
+    return inject(read_feeds(spark, folder)["products"], k, seed)
+
+
+def email_from_name(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    from orderlake.synthetic.generators import emails_from_names
+
+    return emails_from_names(read_feeds(spark, folder)["users"], seed)
+
+
+def stratified_order_sample(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlake.plans.sampling import stratified_order_sample as sample
+
+    return sample(read_feeds(spark, folder)["orders"])

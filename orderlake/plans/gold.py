@@ -61,3 +61,7 @@ DIM_USER_SQL = over_silver(
     "FROM active_user")
 DIM_PRODUCT_SQL = over_silver("SELECT * FROM dim_product_src")
 FACT_DAILY_ORDER_SQL = over_silver("SELECT * FROM fact_src")
+GOLD_REFRESH_SQL = over_silver(
+    "SELECT 'dim_user' AS table_name, (SELECT COUNT(*) FROM (SELECT DISTINCT user_id, name, email, phone "
+    "FROM active_user)) AS row_count UNION ALL SELECT 'dim_product', (SELECT COUNT(*) FROM dim_product_src) "
+    "UNION ALL SELECT 'fact_daily_order', (SELECT COUNT(*) FROM fact_src)")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.arrival import first_by_arrival
 from orderlake.functions.dates import hours_between, utc_date, whole_days_between
+from orderlake.plans.sql import over_silver
 from orderlake.schemas import (ARRIVAL_ORDER, CANONICAL_STATUSES, FEED_COLUMNS, FEED_TABLES,
                                LINE_COLUMNS, ORIGIN_COLUMNS)
 
@@ -291,3 +292,13 @@ PRODUCT_PRICE_HISTORY_SQL = (
     "FROM product_feed WHERE product_id IS NOT NULL WINDOW v AS (PARTITION BY product_id "
     "ORDER BY landed_at, source_file, line_no)) WHERE rn = 1 OR price IS DISTINCT FROM prev "
     "WINDOW w AS (PARTITION BY product_id ORDER BY landed_at, source_file, line_no)")
+
+PRODUCT_NAME_COLLISIONS_SQL = over_silver(
+    "SELECT product_name, COUNT(DISTINCT product_id) AS products, MIN(product_id) AS min_product_id, "
+    "MAX(product_id) AS max_product_id FROM dim_product_src WHERE product_name IS NOT NULL "
+    "GROUP BY product_name HAVING COUNT(DISTINCT product_id) > 1")
+ITEM_PRICE_VS_LIST_SQL = over_silver(
+    "SELECT product_id, COUNT(*) AS lines, AVG(price / product_price) AS avg_ratio, "
+    "MIN(price / product_price) AS min_ratio, MAX(price / product_price) AS max_ratio "
+    "FROM cleaned_order_item_src WHERE price IS NOT NULL AND product_price IS NOT NULL AND product_price > 0 "
+    "GROUP BY product_id")

@@ -1,0 +1,73 @@
+"""Batch jobs against their DuckDB statements, on the sample and on the odd tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+
+from orderlake import jobs
+from orderlake.plans import gold, lineage, profiles, reports, sales, silver
+
+from conftest import duck_views, norm
+
+CASES = {
+    "cleaned_user": silver.CLEANED_USER_SQL,
+    "cleaned_product": silver.CLEANED_PRODUCT_SQL,
+    "cleaned_order": silver.CLEANED_ORDER_SQL,
+    "cleaned_order_item": silver.CLEANED_ORDER_ITEM_SQL,
+    "dim_user": gold.DIM_USER_SQL,
+    "dim_product": gold.DIM_PRODUCT_SQL,
+    "fact_daily_order": gold.FACT_DAILY_ORDER_SQL,
+    "monthly_product_quantity": reports.MONTHLY_PRODUCT_QUANTITY_SQL,
+    "best_sellers_by_month": reports.BEST_SELLERS_BY_MONTH_SQL,
+    "product_rank_by_month": reports.PRODUCT_RANK_BY_MONTH_SQL,
+    "product_month_over_month": reports.PRODUCT_MONTH_OVER_MONTH_SQL,
+    "daily_sales": sales.DAILY_SALES_SQL,
+    "monthly_category_revenue": sales.MONTHLY_CATEGORY_REVENUE_SQL,
+    "user_spend": sales.USER_SPEND_SQL,
+    "top_users_by_month": sales.TOP_USERS_BY_MONTH_SQL,
+    "order_status_mix_by_month": sales.ORDER_STATUS_MIX_BY_MONTH_SQL,
+    "running_revenue_by_day": sales.RUNNING_REVENUE_BY_DAY_SQL,
+    "basket_size_distribution": sales.BASKET_SIZE_DISTRIBUTION_SQL,
+    "cohort_retention": sales.COHORT_RETENTION_SQL,
+    "co_purchased_pairs": sales.CO_PURCHASED_PAIRS_SQL,
+    "late_user_matches": lineage.LATE_USER_MATCHES_SQL,
+    "late_product_matches": lineage.LATE_PRODUCT_MATCHES_SQL,
+    "blocked_item_corrections": lineage.BLOCKED_ITEM_CORRECTIONS_SQL,
+    "user_multiplicity": lineage.USER_MULTIPLICITY_SQL,
+    "table_audit": profiles.TABLE_AUDIT_SQL,
+    "column_null_profile": profiles.COLUMN_NULL_PROFILE_SQL,
+    "key_repeat_profile": profiles.KEY_REPEAT_PROFILE_SQL,
+    "orphan_reference_report": profiles.ORPHAN_REFERENCE_REPORT_SQL,
+    "late_arrival_profile": profiles.LATE_ARRIVAL_PROFILE_SQL,
+    "status_variants": profiles.STATUS_VARIANTS_SQL,
+    "landed_file_inventory": profiles.LANDED_FILE_INVENTORY_SQL,
+    "key_skew_profile": profiles.KEY_SKEW_PROFILE_SQL,
+    "order_lifecycle_durations": profiles.ORDER_LIFECYCLE_DURATIONS_SQL,
+    "new_users_by_day": profiles.NEW_USERS_BY_DAY_SQL,
+    "product_price_history": profiles.PRODUCT_PRICE_HISTORY_SQL,
+    "product_name_collisions": profiles.PRODUCT_NAME_COLLISIONS_SQL,
+    "item_price_vs_list": profiles.ITEM_PRICE_VS_LIST_SQL,
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_statement(spark, folder, name):
+    got = getattr(jobs, name)(spark, folder).collect()
+    want = duck_views(folder).execute(CASES[name]).fetchall()
+    assert norm(got) == norm(want)
+
+
+def test_month_reports_for_a_fixed_day(spark, folder):
+    con = duck_views(folder)
+    as_of = dt.date(2026, 1, 15)
+    best = jobs.best_seller_of_month(spark, folder, as_of).collect()
+    assert norm(best) == norm(con.execute(reports.best_seller_of_month_sql("2026-01-15")).fetchall())
+    ties = jobs.best_sellers_of_month_with_ties(spark, folder, as_of).collect()
+    assert norm(ties) == norm(con.execute(reports.best_sellers_of_month_with_ties_sql("2026-01-15")).fetchall())
