@@ -24,6 +24,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "multiLine": "true",
 }
+# On reading, an unquoted empty field is null and a quoted "" is the empty
+# string: the reader's null marker is set to a character that never appears, so
+# only unquoted empty fields (which the reader turns into that marker) map to null.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 
 
 def data_day(source_file) -> F.Column:
@@ -46,7 +50,7 @@ def read_dated_csv(spark: SparkSession, root: str, feed: str, day_column: str =
     """Read dated CSV folders back with the feed's fixed schema plus the day."""
     schema = T.StructType(feed_schema(feed, with_origin=False).fields
                           + [T.StructField(day_column, T.DateType(), True)])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(root)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(root)
 
 
 def csv_feed_stream(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -57,7 +61,7 @@ def csv_feed_stream(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     Plain CSV files carry no line numbers, so line_no is null here; landing as
     line records keeps them.
     """
-    rows = (spark.readStream.schema(feed_schema(feed, with_origin=False)).options(**CSV_OPTIONS)
+    rows = (spark.readStream.schema(feed_schema(feed, with_origin=False)).options(**CSV_READ_OPTIONS)
             .option("recursiveFileLookup", "true").csv(folder))
     return rows.select(*feed_names(feed), F.col("_metadata.file_path").alias("source_file"),
                        F.lit(None).cast("int").alias("line_no"),

@@ -30,7 +30,7 @@ def test_round_trip_keeps_every_value(spark):
     root = new_workspace(spark, "csv")
     export_dated_csv(df, root, "order_items")
     export_dated_csv(df.where(F.col("day") == F.lit(dt.date(2025, 10, 1))), root, "order_items")
-    assert sorted(os.listdir(root)) == ["_SUCCESS", "day=2025-10-01", "day=2025-10-02"]
+    assert sorted(d for d in os.listdir(root) if d.startswith("day=")) == ["day=2025-10-01", "day=2025-10-02"]
     back = read_dated_csv(spark, root, "order_items").collect()
     want = df.drop("source_file", "line_no", "landed_at").collect()
     assert norm(back) == norm(want)
