@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans import approx, lineage, profiles, reports, sales
+from orderlake.plans.gold import read_gold, write_gold
 from orderlake.plans.model import OrderModel
 from orderlake.sources.feeds import read_feeds, read_table
 from orderlake.schemas import FEED_TABLES
@@ -230,8 +231,8 @@ def gold_refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
     counts = []
     for name, df in tables.items():
         path = f"{root.rstrip('/')}/gold/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).groupBy().count()
+        write_gold(df, path, name)
+        counts.append(read_gold(spark, path, name).groupBy().count()
                       .select(F.lit(name).alias("table_name"), F.col("count").alias("row_count")))
     out = counts[0]
     for c in counts[1:]:

@@ -9,12 +9,16 @@ amount uses the price charged on the line, not the list price.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_date
 from orderlake.plans.sql import over_silver
+from orderlake.schemas import struct_of
 
+FACT_SCHEMA = struct_of([("order_date", "date"), ("order_id", "bigint"), ("product_id", "bigint"),
+                         ("user_id", "bigint"), ("number_of_orders", "bigint"),
+                         ("total_quantity", "bigint"), ("total_orders_amount", "double")])
 FACT_COLUMNS = ["order_date", "order_id", "product_id", "user_id", "number_of_orders",
                 "total_quantity", "total_orders_amount"]
 
@@ -56,6 +60,34 @@ def fact_daily_order(cleaned_order: DataFrame, cleaned_order_item: DataFrame) ->
             .select(*FACT_COLUMNS))
 
 
+# Stored gold tables partitioned for pruning: the fact by its order date.
+PARTITION_COLUMNS = {"fact_daily_order": "order_date"}
+
+
+def write_gold(df: DataFrame, path: str, table: str) -> None:
+    """Replace a stored gold table.
+
+    The fact is partitioned by order_date, so month and day reports over the
+    stored table read only their partitions.  Rows are rebalanced on the
+    partition column first: each day goes to few files, and adaptive execution
+    splits a day that is much larger than the others.
+    """
+    part = PARTITION_COLUMNS.get(table)
+    if part is None:
+        df.write.mode("overwrite").parquet(path)
+        return
+    (df.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(part).parquet(path))
+
+
+def read_gold(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a stored gold table with its columns in their defined order."""
+    if table == "fact_daily_order":
+        # The schema is given so the partition column keeps its date type.
+        return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    return spark.read.parquet(path)
+
+
 DIM_USER_SQL = over_silver(
     "SELECT DISTINCT user_id, name AS user_name, email AS user_email, phone AS user_phone "
     "FROM active_user")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans import gold, silver
+from orderlake.plans.gold import read_gold, write_gold
 from orderlake.schemas import FEED_TABLES, feed_schema, line_schema
 from orderlake.sources.lines import parse_feed_lines
 from orderlake.streaming.dedup import first_by_arrival_stream
@@ -145,10 +146,10 @@ class IncrementalPipeline:
                                                       self.silver_table("cleaned_order_item")),
         }
         for name, df in dims.items():
-            df.write.mode("overwrite").parquet(l.gold(name))
+            write_gold(df, l.gold(name), name)
 
     def gold_table(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.layout.gold(table))
+        return read_gold(self.spark, self.layout.gold(table), table)
 
     def run(self) -> dict[str, int]:
         """One incremental run; gold is refreshed only when some stream read rows."""

@@ -34,3 +34,25 @@ def test_round_trip_keeps_every_value(spark):
     back = read_dated_csv(spark, root, "order_items").collect()
     want = df.drop("source_file", "line_no", "landed_at").collect()
     assert norm(back) == norm(want)
+
+
+def test_csv_folder_stream_reads_each_file_once(spark):
+    from orderlake.sources.csv_files import csv_feed_stream
+
+    root = new_workspace(spark, "csv_stream")
+    t = dt.datetime(2025, 10, 1, 1, 2, 3, tzinfo=UTC)
+    rows = [(1, 2, "pending", t, "orders/orders_20251001.csv", 2, t)]
+    df = spark.createDataFrame(rows, feed_schema("orders")).withColumn("day", F.lit(dt.date(2025, 10, 1)))
+    export_dated_csv(df, f"{root}/in", "orders")
+
+    def run():
+        q = (csv_feed_stream(spark, f"{root}/in", "orders").writeStream.format("parquet")
+             .option("path", f"{root}/out").option("checkpointLocation", f"{root}/cp")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run()
+    run()
+    back = spark.read.parquet(f"{root}/out").collect()
+    assert [(r.order_id, r.user_id, r.status) for r in back] == [(1, 2, "pending")]
+    assert back[0].source_file.endswith(".csv") and back[0].landed_at is not None
