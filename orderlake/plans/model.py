@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators.joins import JoinSettings
 from orderlake.plans import gold, silver
@@ -30,14 +31,23 @@ class OrderModel:
         return cls(f["users"], f["products"], f["orders"], f["order_items"], settings)
 
     # Row counts of the raw user and product feeds bound the cleaned sides of the
-    # two dimension joins; they decide whether a side may be broadcast.
+    # two dimension joins; they decide whether a side may be broadcast.  Both are
+    # counted in one job.
     @cached_property
+    def _row_bounds(self) -> dict[str, int]:
+        counts = (self.users.select(F.lit("users").alias("t"))
+                  .unionByName(self.products.select(F.lit("products").alias("t")))
+                  .groupBy("t").count().collect())
+        found = {r["t"]: r["count"] for r in counts}
+        return {"users": found.get("users", 0), "products": found.get("products", 0)}
+
+    @property
     def user_rows_bound(self) -> int:
-        return self.users.count()
+        return self._row_bounds["users"]
 
-    @cached_property
+    @property
     def product_rows_bound(self) -> int:
-        return self.products.count()
+        return self._row_bounds["products"]
 
     @cached_property
     def cleaned_user(self) -> DataFrame:

@@ -49,3 +49,20 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one job run."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for a job reading about ``input_bytes``.
+
+    Scans split files into ``partition_bytes`` pieces, and shuffles start with
+    one partition per piece of input (adaptive execution then merges small ones
+    and splits skewed ones).  Streaming state keeps the shuffle partition count
+    of its first run, so set this before a pipeline's first run.
+    """
+    partitions = max(200, int(input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }

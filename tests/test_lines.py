@@ -112,3 +112,27 @@ def test_landed_lines_parse_like_python_csv(spark, data_root, feed):
     raw = [tuple(r) for r in lines.collect()]
     got = parse_feed_lines(lines, feed).drop("landed_at").collect()
     assert norm(got) == norm(_expected(raw, feed))
+
+
+def test_random_fields_parse_back(spark):
+    # Made-up text fields: commas, quotes, spaces and non-ASCII, rendered by Python's csv writer.
+    import io
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    text = st.text(alphabet=st.sampled_from(list('ab ,"\'xé漢-')), min_size=1, max_size=12)
+    row = st.tuples(st.integers(-2 ** 40, 2 ** 40), text, st.sampled_from(["pending", " shipped", "X,Y"]))
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=40))
+    def check(rows):
+        lines = ["order_id,user_id,status,updated_at"]
+        for oid, status_like, status in rows:
+            buf = io.StringIO()
+            csv.writer(buf, lineterminator="").writerow([oid, 7, status_like + status, "2026-02-01T00:00:00"])
+            lines.append(buf.getvalue())
+        got = parse_feed_lines(_lines(spark, "orders", lines), "orders").select("order_id", "status").collect()
+        assert sorted(tuple(r) for r in got) == sorted((oid, s1 + s2) for oid, s1, s2 in rows)
+
+    check()
