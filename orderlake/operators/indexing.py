@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_positions(values: DataFrame, key: str, buckets: int = 256) -> DataFrame:
+def dense_positions(values: DataFrame, key: str, buckets: int = 1024) -> DataFrame:
     """(key, idx) with idx running over 0..n-1 for the n distinct non-null keys.
 
     Keys are hashed into ``buckets`` groups and numbered inside each group in

@@ -7,8 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew
-# splitting, RocksDB for streaming state so it can spill off the heap.
+# splitting, RocksDB for streaming state so it can spill off the heap.  Joins
+# are never broadcast on a planning-time size estimate (compressed file sizes
+# can understate a side many times over): only explicitly checked sides, or
+# sides whose shuffle output adaptive execution has measured, are broadcast.
 BASE_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -39,9 +39,10 @@ def export_dated_csv(df: DataFrame, root: str, feed: str, day_column: str = "day
     """Write a feed's columns, in file order, as one CSV folder per data day.
 
     Folders are ``<root>/day=yyyy-MM-dd``; writing a day again replaces only that
-    day's folder (dynamic partition overwrite).
+    day's folder (dynamic partition overwrite).  Rows are rebalanced on the day
+    first, so each day is written by few tasks and a very large day is split.
     """
-    (df.select(*feed_names(feed), day_column)
+    (df.select(*feed_names(feed), day_column).hint("rebalance", day_column)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_OPTIONS).partitionBy(day_column).csv(root))
 
