@@ -307,3 +307,8 @@ def stratified_order_sample(spark: SparkSession, folder: str) -> DataFrame:
     from orderlake.plans.sampling import stratified_order_sample as sample
 
     return sample(read_feeds(spark, folder)["orders"])
+
+
+def order_item_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Later deliveries of order lines that the first-version rule ignores."""
+    return lineage.order_item_corrections(read_feeds(spark, folder)["order_items"])

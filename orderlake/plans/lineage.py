@@ -82,3 +82,44 @@ BLOCKED_ITEM_CORRECTIONS_SQL = (
 USER_MULTIPLICITY_SQL = (
     "SELECT user_id, COUNT(*) AS active_rows, COUNT(DISTINCT (name, email, phone)) AS distinct_versions "
     "FROM user_feed WHERE user_id IS NOT NULL AND is_active GROUP BY user_id HAVING COUNT(*) > 1")
+
+
+def order_item_corrections(items: DataFrame) -> DataFrame:
+    """Line ids whose later deliveries change product, quantity or price.
+
+    The silver layer keeps a line's first version for ever; this report lists
+    what that ignores.  Among rows with an order id and a line id, a later row
+    counts as a correction when its (product_id, qty, price) differs from the
+    first row's, nulls compared as values.  One row per corrected line id with
+    the first and the latest delivered values and the number of correcting rows.
+    """
+    lines = items.where(F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull())
+    # Rows of a line id with equal values collapse first (on the map side), so a
+    # line delivered very many times is a handful of rows before any shuffle.
+    versions = lines.groupBy("order_item_id", "product_id", "qty", "price").agg(
+        F.count(F.lit(1)).alias("n"), F.min(arrival_key()).alias("first_at"),
+        F.max(arrival_key()).alias("last_at"))
+    per_line = versions.groupBy("order_item_id").agg(
+        F.sum("n").alias("rows"),
+        F.min_by(F.struct("product_id", "qty", "price", "n"), F.col("first_at")).alias("first"),
+        F.max_by(F.struct("product_id", "qty", "price"), F.col("last_at")).alias("last"))
+    corrections = (F.col("rows") - F.col("first.n")).cast("bigint")
+    return (per_line.where(corrections > 0)
+            .select("order_item_id", F.col("first.product_id").alias("first_product_id"),
+                    F.col("first.qty").alias("first_qty"), F.col("first.price").alias("first_price"),
+                    F.col("last.product_id").alias("last_product_id"), F.col("last.qty").alias("last_qty"),
+                    F.col("last.price").alias("last_price"), corrections.alias("corrections")))
+
+
+ORDER_ITEM_CORRECTIONS_SQL = (
+    "WITH lines AS (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY landed_at, source_file, "
+    "line_no) AS rn, row_number() OVER (PARTITION BY order_item_id ORDER BY landed_at DESC, source_file DESC, "
+    "line_no DESC) AS rl FROM order_item_feed WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL), "
+    "f AS (SELECT * FROM lines WHERE rn = 1), l AS (SELECT * FROM lines WHERE rl = 1), "
+    "c AS (SELECT x.order_item_id, COUNT(*) FILTER (WHERE x.product_id IS DISTINCT FROM f.product_id "
+    "OR x.qty IS DISTINCT FROM f.qty OR x.price IS DISTINCT FROM f.price) AS corrections "
+    "FROM lines x JOIN f ON x.order_item_id = f.order_item_id GROUP BY x.order_item_id) "
+    "SELECT f.order_item_id, f.product_id AS first_product_id, f.qty AS first_qty, f.price AS first_price, "
+    "l.product_id AS last_product_id, l.qty AS last_qty, l.price AS last_price, c.corrections "
+    "FROM f JOIN l ON f.order_item_id = l.order_item_id JOIN c ON c.order_item_id = f.order_item_id "
+    "WHERE c.corrections > 0")

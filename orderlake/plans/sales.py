@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_start, months_between_starts, utc_date
+from orderlake.operators.joins import JoinSettings, heavy_keys, salted_join
 from orderlake.plans.sql import over_silver
 
 
@@ -105,12 +106,15 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
                     "users", "cohort_size"))
 
 
-def co_purchased_pairs(cleaned_order_item: DataFrame, min_orders: int = 20) -> DataFrame:
+def co_purchased_pairs(cleaned_order_item: DataFrame, min_orders: int = 20,
+                       settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
     A product in fewer than ``min_orders`` orders cannot be part of a qualifying
     pair, so baskets are first reduced to frequent products (exact pruning);
-    only then are the pairs inside each basket counted.
+    only then are the pairs inside each basket counted, and pair counts are
+    combined on the map side.  Baskets with very many products are salted in
+    the basket self-join, so their pairs are produced by several tasks.
     """
     baskets = cleaned_order_item.select("order_id", "product_id").distinct()
     frequent = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
@@ -118,7 +122,9 @@ def co_purchased_pairs(cleaned_order_item: DataFrame, min_orders: int = 20) -> D
     kept = baskets.join(frequent, "product_id", "left_semi")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id", "inner").where(F.col("product_a") < F.col("product_b"))
+    big_baskets = heavy_keys(kept, "order_id", settings.hot_key_rows)
+    pairs = (salted_join(a, b, "order_id", big_baskets, settings.salt_buckets, [F.col("product_a")])
+             .where(F.col("product_a") < F.col("product_b")))
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders))
 

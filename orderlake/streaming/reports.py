@@ -24,6 +24,14 @@ from orderlake.streaming.io import finish
 from orderlake.streaming.pipeline import IncrementalPipeline
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
 class MonthlyProductTotals:
     """Stored quantity per (month, product_name), merged batch by batch.
 
@@ -47,9 +55,8 @@ class MonthlyProductTotals:
         return orders.join(items, "order_id", "inner").where(F.col("month").isNotNull())
 
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            stored = spark.read.parquet(self.path)
-        except Exception:
+        stored = _stored(spark, self.path)
+        if stored is None:
             return None
         older = stored.where(F.col("batch_id") < batch_id)
         last = older.agg(F.max("batch_id")).first()[0]
@@ -75,7 +82,9 @@ class MonthlyProductTotals:
 
     def result(self) -> DataFrame:
         spark = self.pipeline.spark
-        stored = spark.read.parquet(self.path)
+        stored = _stored(spark, self.path)
+        if stored is None:
+            return spark.createDataFrame([], "month date, product_name string, product_total_qty bigint")
         last = stored.agg(F.max("batch_id")).first()[0]
         return stored.where(F.col("batch_id") == last).select("month", "product_name", "product_total_qty")
 
@@ -114,7 +123,11 @@ class KeyedUpsert:
 
     def result(self) -> DataFrame:
         """The current row of every key: its newest logged version."""
-        log = self.pipeline.spark.read.parquet(self.path)
+        log = _stored(self.pipeline.spark, self.path)
+        if log is None:
+            schema = feed_schema(self.feed, with_origin=False)
+            return self.pipeline.spark.createDataFrame([], schema).withColumn(
+                "versions", F.lit(None).cast("bigint"))
         cols = [c for c in log.columns if c not in (self.key, "batch_id")]
         return (log.groupBy(self.key)
                 .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))

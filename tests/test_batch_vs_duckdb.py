@@ -36,6 +36,7 @@ CASES = {
     "late_product_matches": lineage.LATE_PRODUCT_MATCHES_SQL,
     "blocked_item_corrections": lineage.BLOCKED_ITEM_CORRECTIONS_SQL,
     "user_multiplicity": lineage.USER_MULTIPLICITY_SQL,
+    "order_item_corrections": lineage.ORDER_ITEM_CORRECTIONS_SQL,
     "table_audit": profiles.TABLE_AUDIT_SQL,
     "column_null_profile": profiles.COLUMN_NULL_PROFILE_SQL,
     "key_repeat_profile": profiles.KEY_REPEAT_PROFILE_SQL,

@@ -75,3 +75,14 @@ def test_heavy_keys_take_the_salted_join(spark, data_root):
     b = sorted(map(tuple, feeds.cleaned_order.collect()), key=repr)
     assert a == b
     assert salted.orders.where(F.col("user_id") == 1000).count() > 50
+
+
+def test_big_baskets_are_salted_without_changing_pairs(spark, data_root):
+    from orderlake.operators.joins import JoinSettings
+    from orderlake.plans.sales import co_purchased_pairs
+
+    m = OrderModel.from_folder(spark, f"{data_root}/sf0.001")
+    plain = co_purchased_pairs(m.cleaned_order_item, 3).collect()
+    salted = co_purchased_pairs(m.cleaned_order_item, 3, JoinSettings(hot_key_rows=2, salt_buckets=5)).collect()
+    assert len(plain) > 0
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, salted))
