@@ -28,12 +28,28 @@ def rows_read(query: StreamingQuery) -> int:
     return int(sum(p.get("numInputRows", 0) for p in (query.recentProgress or [])))
 
 
-def finish(queries: list[StreamingQuery]) -> dict[str, int]:
-    """Wait for queries started together and report the rows each one read."""
+def state_rows(query: StreamingQuery) -> int | None:
+    """Rows the query holds in its state stores after its last micro-batch.
+
+    None when the query ran no micro-batch in this run (nothing new arrived).
+    """
+    last = query.lastProgress
+    if not last or rows_read(query) == 0:
+        return None
+    return int(sum(op.get("numRowsTotal", 0) for op in last.get("stateOperators", [])))
+
+
+def finish(queries: list[StreamingQuery], states: dict[str, int | None] | None = None) -> dict[str, int]:
+    """Wait for queries started together and report the rows each one read.
+
+    When ``states`` is given, each query's state size is recorded in it too.
+    """
     out = {}
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"stream {q.name} failed: {q.exception()}")
         out[q.name] = rows_read(q)
+        if states is not None:
+            states[q.name] = state_rows(q)
     return out

@@ -66,6 +66,8 @@ class IncrementalPipeline:
                  hot_products: Sequence[int] = (), salt_buckets: int = 8):
         self.spark, self.layout = spark, Layout(root.rstrip("/"))
         self.hot_users, self.hot_products, self.salt_buckets = hot_users, hot_products, salt_buckets
+        # Rows each stream held in its state store after its last micro-batch.
+        self.state_rows: dict[str, int | None] = {}
         for feed in FEED_TABLES:
             ensure_folder(spark, self.layout.landing_rows(feed), feed_schema(feed))
         ensure_folder(spark, self.layout.landing_lines, line_schema())
@@ -107,12 +109,13 @@ class IncrementalPipeline:
             start_append(products, l.silver("cleaned_product"), l.checkpoint("cleaned_product"),
                          "cleaned_product"),
             start_append(orders, l.silver("first_order"), l.checkpoint("first_order"), "first_order"),
-            start_append(items, l.silver("first_item"), l.checkpoint("first_item"), "first_item")])
+            start_append(items, l.silver("first_item"), l.checkpoint("first_item"), "first_item")],
+            self.state_rows)
         stats.update(finish([
             start_append(self._cleaned_order(), l.silver("cleaned_order"), l.checkpoint("cleaned_order"),
                          "cleaned_order"),
             start_append(self._cleaned_order_item(), l.silver("cleaned_order_item"),
-                         l.checkpoint("cleaned_order_item"), "cleaned_order_item")]))
+                         l.checkpoint("cleaned_order_item"), "cleaned_order_item")], self.state_rows))
         return stats
 
     def _cleaned_order(self) -> DataFrame:
