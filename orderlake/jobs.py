@@ -33,189 +33,231 @@ def _with_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 # Silver and gold tables.
 def cleaned_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Active users with an id; every delivered copy stays a row."""
     return _model(spark, folder).cleaned_user
 
 
 def cleaned_product(spark: SparkSession, folder: str) -> DataFrame:
+    """First version of every product id, in arrival order."""
     return _model(spark, folder).cleaned_product
 
 
 def cleaned_order(spark: SparkSession, folder: str) -> DataFrame:
+    """First version of every order joined to every active row of its user."""
     return _model(spark, folder).cleaned_order
 
 
 def cleaned_order_item(spark: SparkSession, folder: str) -> DataFrame:
+    """First version of every order line joined to its product's first version."""
     return _model(spark, folder).cleaned_order_item
 
 
 def dim_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct user details of active user rows."""
     return _model(spark, folder).dim_user
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension: first versions under prefixed column names."""
     return _model(spark, folder).dim_product
 
 
 def fact_daily_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, quantity and amount per order date, order, product and buyer."""
     return _model(spark, folder).fact_daily_order
 
 
 # Best-seller reports.
 def monthly_product_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity per calendar month and product name over the whole fact."""
     m = _model(spark, folder)
     return reports.monthly_product_quantity(m.fact_daily_order, m.dim_product)
 
 
 def best_seller_of_month(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """The month's best-selling product name (one row, none for an empty month)."""
     m = _model(spark, folder)
     return reports.best_seller_of_month(m.fact_daily_order, m.dim_product, as_of)
 
 
 def best_sellers_of_month_with_ties(spark: SparkSession, folder: str,
                                     as_of: dt.date | None = None) -> DataFrame:
+    """Every product name tied for the month's largest quantity."""
     m = _model(spark, folder)
     return reports.best_sellers_of_month_with_ties(m.fact_daily_order, m.dim_product, as_of)
 
 
 def best_sellers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """For every month, the product names tied for the largest quantity."""
     m = _model(spark, folder)
     return reports.best_sellers_by_month(m.fact_daily_order, m.dim_product)
 
 
 def product_rank_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense rank of every product name by quantity within its month."""
     m = _model(spark, folder)
     return reports.product_rank_by_month(m.fact_daily_order, m.dim_product)
 
 
 def product_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity per name and month next to the previous calendar month's."""
     m = _model(spark, folder)
     return reports.product_month_over_month(m.fact_daily_order, m.dim_product)
 
 
 # Sales reports.
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, item lines, quantity and amount per order date."""
     return sales.daily_sales(_model(spark, folder).fact_daily_order)
 
 
 def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity and amount per month and product category."""
     m = _model(spark, folder)
     return sales.monthly_category_revenue(m.fact_daily_order, m.dim_product)
 
 
 def user_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime orders, quantity, amount and first and last order date per buyer."""
     return sales.user_spend(_model(spark, folder).fact_daily_order)
 
 
 def top_users_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten biggest buyers by amount in each month."""
     return sales.top_users_by_month(_model(spark, folder).fact_daily_order)
 
 
 def order_status_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and their share per month and status, each order counted once."""
     return sales.order_status_mix_by_month(_model(spark, folder).cleaned_order)
 
 
 def running_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily amount and month-to-date running amount."""
     return sales.running_revenue_by_day(_model(spark, folder).fact_daily_order)
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many kept orders have one, two, three or more kept lines."""
     m = _model(spark, folder)
     return sales.basket_size_distribution(m.cleaned_order, m.cleaned_order_item)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers by first order month and how many buy in each later month."""
     return sales.cohort_retention(_model(spark, folder).fact_daily_order)
 
 
 def co_purchased_pairs(spark: SparkSession, folder: str, min_orders: int = 20) -> DataFrame:
+    """Product pairs bought together in at least ``min_orders`` orders."""
     return sales.co_purchased_pairs(_model(spark, folder).cleaned_order_item, min_orders)
 
 
 # Lineage reports.
 def late_user_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Order/user matches whose user row landed after the order."""
     return lineage.late_user_matches(_model(spark, folder).orders_with_users)
 
 
 def late_product_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept lines whose product's first row landed after the line."""
     return lineage.late_product_matches(_model(spark, folder).items_with_products)
 
 
 def blocked_item_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines lost because their first version named an unknown product."""
     m = _model(spark, folder)
     return lineage.blocked_item_corrections(m.items, m.products, m.settings, m.product_rows_bound)
 
 
 def user_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Users delivered as active more than once (the fact multiplies them)."""
     return lineage.user_multiplicity(_model(spark, folder).users)
 
 
 # Approximate summaries.
 def approx_distinct_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per month (HyperLogLog++)."""
     return approx.approx_distinct_buyers_by_month(_model(spark, folder).fact_daily_order)
 
 
 def approx_quantity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of quantity per category."""
     return approx.approx_quantity_quantiles(_model(spark, folder).cleaned_order_item)
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty products with the most kept order lines."""
     return approx.approx_top_products(_model(spark, folder).cleaned_order_item)
 
 
 # Data-quality profiles.
 def table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, column names, positions and types of the loaded tables."""
     return profiles.table_audit(_with_lines(spark, folder))
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts and shares of every column of the loaded tables."""
     return profiles.column_null_profile(_with_lines(spark, folder))
 
 
 def key_repeat_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How often feed keys repeat, and how many rows are exact copies."""
     return profiles.key_repeat_profile(_loaded(spark, folder))
 
 
 def orphan_reference_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids referenced by orders or lines that never arrive in their feed."""
     f = read_feeds(spark, folder)
     return profiles.orphan_reference_report(f["users"], f["products"], f["orders"], f["order_items"])
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per whole days between business time and landing time."""
     f = read_feeds(spark, folder)
     return profiles.late_arrival_profile(f["orders"], f["order_items"])
 
 
 def product_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names carried by more than one product."""
     return profiles.product_name_collisions(_model(spark, folder).dim_product)
 
 
 def status_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored status spelling with its count, marking the canonical five."""
     f = read_feeds(spark, folder)
     return profiles.status_variants(f["orders"], f["order_items"])
 
 
 def item_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Charged line prices against each product's list price."""
     return profiles.item_price_vs_list(_model(spark, folder).items_with_products)
 
 
 def landed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per landed file: feed, landing time, day, rows, replays, delay."""
     return profiles.landed_file_inventory(_loaded(spark, folder))
 
 
 def key_skew_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The heaviest join keys of the order and line feeds and their share."""
     f = read_feeds(spark, folder)
     return profiles.key_skew_profile(f["orders"], f["order_items"])
 
 
 def order_lifecycle_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from an order's first record to its first completed record."""
     return profiles.order_lifecycle_durations(read_feeds(spark, folder)["orders"])
 
 
 def new_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Users seen for the first time per landing day, and how many were active."""
     return profiles.new_users_by_day(read_feeds(spark, folder)["users"])
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Price versions per product with the time range each held."""
     return profiles.product_price_history(read_feeds(spark, folder)["products"])
 
 
@@ -266,12 +308,14 @@ def feed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 # Generators and samples.
 def generate_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in users for the user ids landed in the user feed."""
     from orderlake.synthetic.generators import generate_users as gen
 
     return gen(read_feeds(spark, folder)["users"])
 
 
 def generate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in catalogue for the landed product ids, plus duplicated rows."""
     from orderlake.synthetic.generators import generate_products as gen
 
     return gen(read_feeds(spark, folder)["products"])
@@ -279,6 +323,7 @@ def generate_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_orders(spark: SparkSession, folder: str, n: int = 100_000,
                     as_of: dt.datetime | None = None, seed: int = 42) -> DataFrame:
+    """Seeded orders 1..n with buyers drawn from the landed users."""
     from orderlake.synthetic.generators import generate_orders as gen
 
     return gen(spark, read_feeds(spark, folder)["users"], n, as_of, seed)
@@ -286,24 +331,28 @@ def generate_orders(spark: SparkSession, folder: str, n: int = 100_000,
 
 def generate_order_items(spark: SparkSession, folder: str, m: int = 100_000,
                          as_of: dt.datetime | None = None, seed: int = 42) -> DataFrame:
+    """Seeded order lines for orders 1..m with products drawn from the catalogue."""
     from orderlake.synthetic.generators import generate_order_items as gen
 
     return gen(spark, read_feeds(spark, folder)["products"], m, as_of=as_of, seed=seed)
 
 
 def inject_duplicates(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """The product feed plus exact copies of k randomly chosen rows."""
     from orderlake.operators.duplicates import inject_duplicates as inject
 
     return inject(read_feeds(spark, folder)["products"], k, seed)
 
 
 def email_from_name(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A derived email address for every user row with a name."""
     from orderlake.synthetic.generators import emails_from_names
 
     return emails_from_names(read_feeds(spark, folder)["users"], seed)
 
 
 def stratified_order_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible sample of first-version orders per status."""
     from orderlake.plans.sampling import stratified_order_sample as sample
 
     return sample(read_feeds(spark, folder)["orders"])
