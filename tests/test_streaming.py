@@ -106,3 +106,27 @@ def test_incremental_run_equals_batch_on_real_feeds(spark, data_root):
         p.run()
     batch = OrderModel.from_folder(spark, folder).fact_daily_order
     assert norm(p.gold_table("fact_daily_order").collect()) == norm(batch.collect())
+
+
+def test_hourly_counts_drop_rows_behind_the_watermark(spark):
+    p = IncrementalPipeline(spark, new_workspace(spark, "hourly"))
+    t = dt.datetime
+
+    def land(rows, day):
+        landed = dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+        data = [(oid, 1, "pending", ts.replace(tzinfo=dt.timezone.utc), f"orders/orders_202601{day:02d}.csv",
+                 i + 2, landed) for i, (oid, ts) in enumerate(rows)]
+        spark.createDataFrame(data, feed_schema("orders")).write.mode("append").parquet(
+            p.layout.landing_rows("orders"))
+        p.run_bronze()
+        sreports.hourly_order_counts(p)
+
+    # Made-up orders; order 1 is delivered twice.
+    land([(1, t(2026, 1, 1, 10, 5)), (2, t(2026, 1, 1, 10, 30)), (3, t(2026, 1, 1, 11, 10)),
+          (1, t(2026, 1, 1, 10, 5))], 2)
+    # Order 4 is late but within two days of the newest time seen so far.
+    land([(5, t(2026, 1, 5, 0, 0)), (4, t(2026, 1, 1, 10, 50))], 6)
+    # Order 6 is more than two days behind: dropped.  Order 7 closes 5 January.
+    land([(6, t(2026, 1, 1, 12, 0)), (7, t(2026, 1, 9, 0, 0))], 10)
+    got = spark.read.parquet(p.layout.gold("hourly_order_counts")).select("window_start", "orders").collect()
+    assert norm(got) == norm([(t(2026, 1, 1, 10), 3), (t(2026, 1, 1, 11), 1), (t(2026, 1, 5, 0), 1)])
