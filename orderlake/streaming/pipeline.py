@@ -26,7 +26,7 @@ from orderlake.plans import gold, silver
 from orderlake.plans.gold import read_gold, write_gold
 from orderlake.schemas import FEED_TABLES, feed_schema, line_schema
 from orderlake.sources.lines import parse_feed_lines
-from orderlake.streaming.dedup import first_by_arrival_stream
+from orderlake.streaming.dedup import first_versions
 from orderlake.streaming.io import ensure_folder, finish, start_append
 from orderlake.streaming.joins import salted_stream_join
 
@@ -99,17 +99,15 @@ class IncrementalPipeline:
         """Carry the bronze increments through filtering, first versions and joins."""
         l = self.layout
         users = silver.cleaned_user(self._bronze("users"))
-        products = first_by_arrival_stream(self._bronze("products"), "product_id", silver.PRODUCT_COLUMNS)
-        orders = first_by_arrival_stream(self._bronze("orders"), "order_id", silver.ORDER_COLUMNS)
-        items = first_by_arrival_stream(
-            self._bronze("order_items").where(F.col("order_id").isNotNull()), "order_item_id",
-            silver.ITEM_COLUMNS)
+        items = self._bronze("order_items").where(F.col("order_id").isNotNull())
         stats = finish([
             start_append(users, l.silver("cleaned_user"), l.checkpoint("cleaned_user"), "cleaned_user"),
-            start_append(products, l.silver("cleaned_product"), l.checkpoint("cleaned_product"),
-                         "cleaned_product"),
-            start_append(orders, l.silver("first_order"), l.checkpoint("first_order"), "first_order"),
-            start_append(items, l.silver("first_item"), l.checkpoint("first_item"), "first_item")],
+            first_versions(self._bronze("products"), "product_id", silver.PRODUCT_COLUMNS,
+                           l.silver("cleaned_product"), l.checkpoint("cleaned_product"), "cleaned_product"),
+            first_versions(self._bronze("orders"), "order_id", silver.ORDER_COLUMNS,
+                           l.silver("first_order"), l.checkpoint("first_order"), "first_order"),
+            first_versions(items, "order_item_id", silver.ITEM_COLUMNS,
+                           l.silver("first_item"), l.checkpoint("first_item"), "first_item")],
             self.state_rows)
         stats.update(finish([
             start_append(self._cleaned_order(), l.silver("cleaned_order"), l.checkpoint("cleaned_order"),
@@ -137,7 +135,9 @@ class IncrementalPipeline:
         return joined.select(*silver.CLEANED_ITEM_COLUMNS)
 
     def silver_table(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.layout.silver(table))
+        """A silver table as stored (first-version tables lose their batch column)."""
+        df = self.spark.read.parquet(self.layout.silver(table))
+        return df.drop("batch_id") if "batch_id" in df.columns else df
 
     def run_gold(self) -> None:
         """Recompute the three gold tables from silver and replace them in full."""

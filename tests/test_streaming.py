@@ -10,7 +10,7 @@ from orderlake.plans.model import OrderModel
 from orderlake.schemas import feed_schema
 from orderlake.session import new_workspace
 from orderlake.streaming import reports as sreports
-from orderlake.streaming.dedup import first_by_arrival_stream
+from orderlake.streaming.dedup import first_versions
 from orderlake.streaming.pipeline import IncrementalPipeline
 
 from conftest import norm
@@ -65,11 +65,18 @@ def test_first_version_wins_inside_one_micro_batch(spark):
              dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc))]
     spark.createDataFrame(rows, feed_schema("orders")).write.parquet(f"{root}/in")
     stream = spark.readStream.schema(feed_schema("orders")).parquet(f"{root}/in")
-    q = (first_by_arrival_stream(stream, "order_id", ["order_id", "status"]).writeStream
-         .format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/cp")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert [tuple(r) for r in spark.read.parquet(f"{root}/out").collect()] == [(7, "first")]
+    first_versions(stream, "order_id", ["order_id", "status"], f"{root}/out", f"{root}/cp",
+                   "dedup").awaitTermination()
+    got = spark.read.parquet(f"{root}/out").select("order_id", "status").collect()
+    assert [tuple(r) for r in got] == [(7, "first")]
+    # A later delivery of the same key, and a replayed copy, add nothing; a new key is added.
+    later = [(7, 1, "newer", rows[0][3], "orders/c.csv", 1, dt.datetime(2026, 1, 4, tzinfo=dt.timezone.utc)),
+             (8, 1, "other", rows[0][3], "orders/c.csv", 2, dt.datetime(2026, 1, 4, tzinfo=dt.timezone.utc))]
+    spark.createDataFrame(later + rows[1:2], feed_schema("orders")).write.mode("append").parquet(f"{root}/in")
+    first_versions(stream, "order_id", ["order_id", "status"], f"{root}/out", f"{root}/cp",
+                   "dedup").awaitTermination()
+    got = spark.read.parquet(f"{root}/out").select("order_id", "status").collect()
+    assert sorted(tuple(r) for r in got) == [(7, "first"), (8, "other")]
 
 
 def test_upserts_match_a_full_recomputation(spark):
