@@ -35,9 +35,9 @@ class OrderModel:
     # counted in one job.
     @cached_property
     def _row_bounds(self) -> dict[str, int]:
-        counts = (self.users.select(F.lit("users").alias("t"))
-                  .unionByName(self.products.select(F.lit("products").alias("t")))
-                  .groupBy("t").count().collect())
+        counts = (self.users.groupBy().count().select(F.lit("users").alias("t"), "count")
+                  .unionByName(self.products.groupBy().count().select(F.lit("products").alias("t"), "count"))
+                  .collect())
         found = {r["t"]: r["count"] for r in counts}
         return {"users": found.get("users", 0), "products": found.get("products", 0)}
 
