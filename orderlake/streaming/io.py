@@ -8,7 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Make sure a folder a stream reads from exists, by appending zero rows to it."""
+    """Make sure a folder a stream reads from exists, by writing zero rows to it once."""
+    try:
+        spark.read.schema(schema).parquet(path)
+        return
+    except Exception:
+        pass
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 

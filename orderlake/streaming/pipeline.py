@@ -31,6 +31,10 @@ from orderlake.streaming.io import ensure_folder, finish, start_append
 from orderlake.streaming.joins import salted_stream_join
 
 
+# Silver tables holding first versions, and the feed each one comes from.
+FIRST_VERSION_TABLES = {"cleaned_product": "products", "first_order": "orders", "first_item": "order_items"}
+
+
 @dataclass(frozen=True)
 class Layout:
     root: str
@@ -71,6 +75,11 @@ class IncrementalPipeline:
         for feed in FEED_TABLES:
             ensure_folder(spark, self.layout.landing_rows(feed), feed_schema(feed))
         ensure_folder(spark, self.layout.landing_lines, line_schema())
+        # First-version tables are partitioned by micro-batch; an empty partition
+        # lets the join streams start even before any feed has delivered rows.
+        for table, feed in FIRST_VERSION_TABLES.items():
+            ensure_folder(spark, f"{self.layout.silver(table)}/batch_id=-1",
+                          feed_schema(feed, with_origin=False))
 
     # Sources -----------------------------------------------------------------
     def _stream(self, path: str, schema) -> DataFrame:
