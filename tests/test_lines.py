@@ -136,3 +136,29 @@ def test_random_fields_parse_back(spark):
         assert sorted(tuple(r) for r in got) == sorted((oid, s1 + s2) for oid, s1, s2 in rows)
 
     check()
+
+
+def test_quarantine_matches_brute_force(spark, data_root):
+    lines = read_table(spark, f"{data_root}/sf0.01", "feed_lines")
+    raw = [tuple(r) for r in lines.collect()]
+    bad = _expected_quarantine(raw)
+    got = quarantine(lines).select("source_file", "line_no", "feed", "line", "reason").collect()
+    assert norm(got) == norm(bad)
+    assert {r.reason for r in got} <= {"field_count", "bad_value"}
+
+
+def _expected_quarantine(raw_rows):
+    out = []
+    for source_file, line_no, feed, line, _ in raw_rows:
+        text = line[:-1] if line.endswith("\r") else line
+        if line_no <= 1 or text == "" or feed not in FEED_COLUMNS:
+            continue
+        cols = FEED_COLUMNS[feed]
+        fields = next(csv.reader([text]))
+        if len(fields) != len(cols):
+            out.append((source_file, line_no, feed, line, "field_count"))
+            continue
+        parsed = _expected([(source_file, line_no, feed, line, None)], feed)[0]
+        if any(v != "" and p is None for v, p in zip(fields, parsed)):
+            out.append((source_file, line_no, feed, line, "bad_value"))
+    return out
