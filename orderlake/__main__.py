@@ -1,7 +1,7 @@
 """Command line: run a report or one incremental pipeline run.
 
     python -m orderlake report NAME --folder DIR [--out PATH] [--as-of YYYY-MM-DD]
-    python -m orderlake pipeline --root DIR [--hot-users 1000] [--hot-products 7]
+    python -m orderlake pipeline --root DIR [--hot-users 1000] [--hot-products 7] [--gold-refresh merge]
     python -m orderlake list
 
 Reports read the tables stored as ``DIR/<table>.parquet`` and either show the
@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     pipe.add_argument("--root", required=True)
     pipe.add_argument("--hot-users", type=int, nargs="*", default=[])
     pipe.add_argument("--hot-products", type=int, nargs="*", default=[])
+    pipe.add_argument("--gold-refresh", choices=["full", "merge"], default="full")
     sub.add_parser("list", help="list the reports")
     args = parser.parse_args(argv)
 
@@ -52,7 +53,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "pipeline":
         from orderlake.streaming.pipeline import IncrementalPipeline
 
-        stats = IncrementalPipeline(spark, args.root, args.hot_users, args.hot_products).run()
+        stats = IncrementalPipeline(spark, args.root, args.hot_users, args.hot_products,
+                                    gold_refresh=args.gold_refresh).run()
         for stream, rows in sorted(stats.items()):
             print(f"{stream}\t{rows}")
         return

@@ -67,8 +67,11 @@ class IncrementalPipeline:
     """
 
     def __init__(self, spark: SparkSession, root: str, hot_users: Sequence[int] = (),
-                 hot_products: Sequence[int] = (), salt_buckets: int = 8):
+                 hot_products: Sequence[int] = (), salt_buckets: int = 8, gold_refresh: str = "full"):
+        if gold_refresh not in ("full", "merge"):
+            raise ValueError("gold_refresh must be 'full' or 'merge'")
         self.spark, self.layout = spark, Layout(root.rstrip("/"))
+        self.gold_refresh = gold_refresh
         self.hot_users, self.hot_products, self.salt_buckets = hot_users, hot_products, salt_buckets
         # Rows each stream held in its state store after its last micro-batch.
         self.state_rows: dict[str, int | None] = {}
@@ -149,16 +152,27 @@ class IncrementalPipeline:
         return df.drop("batch_id") if "batch_id" in df.columns else df
 
     def run_gold(self) -> None:
-        """Recompute the three gold tables from silver and replace them in full."""
+        """Recompute the gold tables from silver and replace them.
+
+        With ``gold_refresh="full"`` all three tables are replaced in full.  With
+        ``"merge"`` the two dimensions are replaced and the fact is merged: only
+        the orders this run touched are recomputed, and only their order_date
+        partitions are rewritten (see ``orderlake.streaming.fact_merge``).
+        """
         l = self.layout
-        dims = {
+        tables = {
             "dim_user": gold.dim_user(self.silver_table("cleaned_user")),
             "dim_product": gold.dim_product(self.silver_table("cleaned_product")),
-            "fact_daily_order": gold.fact_daily_order(self.silver_table("cleaned_order"),
-                                                      self.silver_table("cleaned_order_item")),
         }
-        for name, df in dims.items():
+        if self.gold_refresh == "full":
+            tables["fact_daily_order"] = gold.fact_daily_order(self.silver_table("cleaned_order"),
+                                                               self.silver_table("cleaned_order_item"))
+        for name, df in tables.items():
             write_gold(df, l.gold(name), name)
+        if self.gold_refresh == "merge":
+            from orderlake.streaming.fact_merge import FactMerge
+
+            FactMerge(self).run()
 
     def gold_table(self, table: str) -> DataFrame:
         return read_gold(self.spark, self.layout.gold(table), table)

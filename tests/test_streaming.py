@@ -137,3 +137,30 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark):
     land([(6, t(2026, 1, 1, 12, 0)), (7, t(2026, 1, 9, 0, 0))], 10)
     got = spark.read.parquet(p.layout.gold("hourly_order_counts")).select("window_start", "orders").collect()
     assert norm(got) == norm([(t(2026, 1, 1, 10), 3), (t(2026, 1, 1, 11), 1), (t(2026, 1, 5, 0), 1)])
+
+
+def test_merged_fact_equals_full_refresh(spark, data_root):
+    from orderlake.sources.feeds import read_feeds
+
+    folder = f"{data_root}/sf0.001"
+    feeds = read_feeds(spark, folder)
+    p = IncrementalPipeline(spark, new_workspace(spark, "merge"), gold_refresh="merge")
+    days = sorted(r[0] for r in feeds["orders"].select(F.to_date("landed_at")).distinct().collect())
+    cuts = [F.lit(days[len(days) // 3]), F.lit(days[2 * len(days) // 3])]
+    parts = [F.to_date("landed_at") < cuts[0],
+             (F.to_date("landed_at") >= cuts[0]) & (F.to_date("landed_at") < cuts[1]),
+             F.to_date("landed_at") >= cuts[1]]
+    for part in parts:
+        _land(p, {f: df.where(part) for f, df in feeds.items()})
+        p.run()
+    p.run()
+    batch = OrderModel.from_folder(spark, folder).fact_daily_order
+    assert norm(p.gold_table("fact_daily_order").collect()) == norm(batch.collect())
+
+
+def test_merged_fact_on_the_two_batch_example(spark):
+    p = IncrementalPipeline(spark, new_workspace(spark, "merge_golden"), gold_refresh="merge")
+    for after in (1, 2):
+        _land(p, golden.feeds(spark, (after,)))
+        p.run()
+        assert norm(p.gold_table("fact_daily_order").collect()) == norm(golden.FACT[after])
