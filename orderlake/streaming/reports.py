@@ -121,18 +121,57 @@ class KeyedUpsert:
              .foreachBatch(self._log).trigger(availableNow=True).start())
         return finish([q])
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/_snapshots"
+
+    def _latest_snapshot(self) -> tuple[DataFrame, int] | None:
+        snaps = _stored(self.pipeline.spark, self.snapshots)
+        if snaps is None:
+            return None
+        upto = snaps.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return None
+        return snaps.where(F.col("upto") == upto).drop("upto"), upto
+
     def result(self) -> DataFrame:
-        """The current row of every key: its newest logged version."""
-        log = _stored(self.pipeline.spark, self.path)
+        """The current row of every key: its newest logged version.
+
+        Starts from the latest snapshot (see ``compact``) and adds the change log
+        written after it.
+        """
+        spark = self.pipeline.spark
+        log = _stored(spark, self.path)
         if log is None:
             schema = feed_schema(self.feed, with_origin=False)
-            return self.pipeline.spark.createDataFrame([], schema).withColumn(
-                "versions", F.lit(None).cast("bigint"))
+            return spark.createDataFrame([], schema).withColumn("versions", F.lit(None).cast("bigint"))
+        snapshot = self._latest_snapshot()
+        if snapshot is not None:
+            snap, upto = snapshot
+            log = log.where(F.col("batch_id") > upto).unionByName(snap.withColumn("batch_id", F.lit(upto)))
         cols = [c for c in log.columns if c not in (self.key, "batch_id")]
         return (log.groupBy(self.key)
                 .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
                 .select(self.key, "r.*"))
 
+    def compact(self) -> None:
+        """Fold the change log into a snapshot, so reads stop scanning old batches.
+
+        The snapshot is written as ``_snapshots/upto=<last batch>``; writing it
+        again for the same batch replaces it.
+        """
+        log = _stored(self.pipeline.spark, self.path)
+        if log is None:
+            return
+        upto = log.agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return
+        current = self.result().withColumn("upto", F.lit(upto))
+        staged = f"{self.pipeline.layout.root}/_work/{self.name}_snapshot"
+        current.write.mode("overwrite").parquet(staged)
+        (self.pipeline.spark.read.parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(self.snapshots))
+
 
 def order_status_upsert(pipeline: IncrementalPipeline) -> KeyedUpsert:
     """Orders by newest version: latest updated_at (null lowest), ties to the later arrival."""

@@ -164,3 +164,20 @@ def test_merged_fact_on_the_two_batch_example(spark):
         _land(p, golden.feeds(spark, (after,)))
         p.run()
         assert norm(p.gold_table("fact_daily_order").collect()) == norm(golden.FACT[after])
+
+
+def test_compacted_upsert_reads_the_same(spark):
+    p = IncrementalPipeline(spark, new_workspace(spark, "compact"))
+    orders = sreports.order_status_upsert(p)
+    _land(p, golden.feeds(spark, (1,)))
+    p.run_bronze()
+    orders.run()
+    orders.compact()
+    _land(p, golden.feeds(spark, (2,)))
+    p.run_bronze()
+    orders.run()
+    compacted = norm(orders.result().collect())
+    assert [r for r in compacted if r[0] == 100] == [(100, 1, "shipped", dt.datetime(2026, 1, 5, 10), 2)]
+    assert len(compacted) == 5
+    orders.compact()
+    assert norm(orders.result().collect()) == compacted
