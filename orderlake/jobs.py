@@ -150,7 +150,8 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_purchased_pairs(spark: SparkSession, folder: str, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders."""
-    return sales.co_purchased_pairs(_model(spark, folder).cleaned_order_item, min_orders)
+    m = _model(spark, folder)
+    return sales.co_purchased_pairs(m.cleaned_order_item, min_orders, m.settings, m.items)
 
 
 # Lineage reports.

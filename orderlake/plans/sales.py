@@ -107,14 +107,17 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
 
 def co_purchased_pairs(cleaned_order_item: DataFrame, min_orders: int = 20,
-                       settings: JoinSettings = JoinSettings()) -> DataFrame:
+                       settings: JoinSettings = JoinSettings(),
+                       line_feed: DataFrame | None = None) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
     A product in fewer than ``min_orders`` orders cannot be part of a qualifying
     pair, so baskets are first reduced to frequent products (exact pruning);
     only then are the pairs inside each basket counted, and pair counts are
     combined on the map side.  Baskets with very many products are salted in
-    the basket self-join, so their pairs are produced by several tasks.
+    the basket self-join, so their pairs are produced by several tasks; they
+    are found by counting lines per order in ``line_feed`` (the raw line feed,
+    an upper bound of basket sizes that costs one column scan) when given.
     """
     baskets = cleaned_order_item.select("order_id", "product_id").distinct()
     frequent = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
@@ -122,7 +125,7 @@ def co_purchased_pairs(cleaned_order_item: DataFrame, min_orders: int = 20,
     kept = baskets.join(frequent, "product_id", "left_semi")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    big_baskets = heavy_keys(kept, "order_id", settings.hot_key_rows)
+    big_baskets = heavy_keys(kept if line_feed is None else line_feed, "order_id", settings.hot_key_rows)
     pairs = (salted_join(a, b, "order_id", big_baskets, settings.salt_buckets, [F.col("product_a")])
              .where(F.col("product_a") < F.col("product_b")))
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
