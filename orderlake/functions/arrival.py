@@ -27,11 +27,14 @@ def _pick_per_key(df: DataFrame, key: str | Sequence[str], columns: Sequence[str
     kept = df
     for k in keys:
         kept = kept.where(F.col(k).isNotNull())
+    values = [c for c in cols if c not in keys]
     # min_by/max_by aggregate partially on the map side, so a key that holds a large
     # share of the rows is reduced before the shuffle instead of landing in one task.
-    return (kept.groupBy(*keys)
-            .agg(pick(F.struct(*[F.col(c) for c in cols]), arrival_key()).alias("_row"))
-            .select("_row.*"))
+    # The grouping columns are returned as they are (not re-read from the struct),
+    # so later joins and aggregations on them reuse the aggregation's partitioning.
+    picked = kept.groupBy(*keys).agg(
+        pick(F.struct(*[F.col(c) for c in values]), arrival_key()).alias("_row"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def first_by_arrival(df: DataFrame, key: str | Sequence[str],
