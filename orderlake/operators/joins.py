@@ -15,6 +15,7 @@ Heavy keys are found with a partial-aggregated count, and there can be at most
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,14 +68,15 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
 
 
 def sized_join(big: DataFrame, small: DataFrame, key: str, *, small_rows_bound: int | None,
-               hot: DataFrame, settings: JoinSettings,
+               hot: Callable[[], DataFrame], settings: JoinSettings,
                spread: list[Column] | None = None) -> DataFrame:
     """Broadcast ``small`` when its checked row bound allows, else a salted shuffle join.
 
     ``small_rows_bound`` must be an upper bound of ``small``'s rows (for example
     the row count of the raw feed it was cleaned from); None means unknown.
+    ``hot`` builds the heavy-key list; it is only called for the shuffle join.
     """
     if small_rows_bound is not None and small_rows_bound <= settings.broadcast_rows:
         joined = big.join(F.broadcast(small), key, "inner")
         return joined.select(*big.columns, *[c for c in small.columns if c != key])
-    return salted_join(big, small, key, hot, settings.salt_buckets, spread)
+    return salted_join(big, small, key, hot(), settings.salt_buckets, spread)

@@ -79,8 +79,8 @@ def orders_with_users(order_feed: DataFrame, user_feed: DataFrame,
     users = active_users(user_feed).select(
         "user_id", F.col("name").alias("user_name"), F.col("email").alias("user_email"),
         F.col("phone").alias("user_phone"), F.col("landed_at").alias("user_landed_at"))
-    hot = heavy_keys(order_feed, "user_id", settings.hot_key_rows)
-    joined = sized_join(orders, users, "user_id", small_rows_bound=user_rows_bound, hot=hot,
+    joined = sized_join(orders, users, "user_id", small_rows_bound=user_rows_bound,
+                        hot=lambda: heavy_keys(order_feed, "user_id", settings.hot_key_rows),
                         settings=settings, spread=[F.col("order_id")])
     return joined.select(*CLEANED_ORDER_COLUMNS, "order_landed_at", "user_landed_at")
 
@@ -107,9 +107,9 @@ def items_with_products(order_item_feed: DataFrame, product_feed: DataFrame,
         "product_id", F.col("name").alias("product_name"),
         F.col("category").alias("product_category"), F.col("price").alias("product_price"),
         F.col("landed_at").alias("product_landed_at"))
-    hot = heavy_keys(order_item_feed, "product_id", settings.hot_key_rows)
     joined = sized_join(items, products, "product_id", small_rows_bound=product_rows_bound,
-                        hot=hot, settings=settings, spread=[F.col("order_item_id")])
+                        hot=lambda: heavy_keys(order_item_feed, "product_id", settings.hot_key_rows),
+                        settings=settings, spread=[F.col("order_item_id")])
     return joined.select(*CLEANED_ITEM_COLUMNS, "product_price", "item_landed_at",
                          "product_landed_at")
 
