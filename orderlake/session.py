@@ -41,7 +41,8 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, stored tables and lineage cuts live below it, so they
-    survive the loss of any executor.  The caller's deployment must set it.
+    survive the loss of any executor.  The deployment sets it; a session can
+    also name one at runtime with ``sparkContext.setCheckpointDir``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
