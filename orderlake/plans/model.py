@@ -85,4 +85,7 @@ class OrderModel:
 
     @cached_property
     def fact_daily_order(self) -> DataFrame:
-        return gold.fact_daily_order(self.cleaned_order, self.cleaned_order_item)
+        # The fact reads narrowed silver inputs: same rows, only the columns it uses.
+        buyers = silver.order_buyers(self.orders, self.users, self.settings, self.user_rows_bound)
+        lines = silver.item_lines(self.items, self.products, self.settings, self.product_rows_bound)
+        return gold.fact_daily_order(buyers, lines)

@@ -121,6 +121,38 @@ def cleaned_order_item(order_item_feed: DataFrame, product_feed: DataFrame,
                                product_rows_bound).select(*CLEANED_ITEM_COLUMNS)
 
 
+def order_buyers(order_feed: DataFrame, user_feed: DataFrame, settings: JoinSettings = JoinSettings(),
+                 user_rows_bound: int | None = None) -> DataFrame:
+    """cleaned_order narrowed to what the fact needs: order_id, user_id, updated_at.
+
+    Same rows as cleaned_order (one per first order version and active user
+    row), but the first-version aggregation carries only these columns, so the
+    scan reads and the shuffle moves nothing else.
+    """
+    orders = first_by_arrival(order_feed, "order_id", ["order_id", "user_id", "updated_at"])
+    users = active_users(user_feed).select("user_id")
+    joined = sized_join(orders, users, "user_id", small_rows_bound=user_rows_bound,
+                        hot=lambda: heavy_keys(order_feed, "user_id", settings.hot_key_rows),
+                        settings=settings, spread=[F.col("order_id")])
+    return joined.select("order_id", "user_id", "updated_at")
+
+
+def item_lines(order_item_feed: DataFrame, product_feed: DataFrame, settings: JoinSettings = JoinSettings(),
+               product_rows_bound: int | None = None) -> DataFrame:
+    """cleaned_order_item narrowed to what the fact needs: order_id, product_id, qty, price.
+
+    A line is kept when its product id has a first version, i.e. appears
+    non-null in the product feed, so only the distinct ids are joined.
+    """
+    lines = order_item_feed.where(F.col("order_id").isNotNull())
+    items = first_by_arrival(lines, "order_item_id", ["order_item_id", "order_id", "product_id", "qty", "price"])
+    known = product_feed.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    joined = sized_join(items, known, "product_id", small_rows_bound=product_rows_bound,
+                        hot=lambda: heavy_keys(order_item_feed, "product_id", settings.hot_key_rows),
+                        settings=settings, spread=[F.col("order_item_id")])
+    return joined.select("order_id", "product_id", "qty", "price")
+
+
 CLEANED_USER_SQL = over_silver(
     "SELECT user_id, name, email, phone, is_active, last_modified FROM active_user")
 CLEANED_PRODUCT_SQL = over_silver(
