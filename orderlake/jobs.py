@@ -140,7 +140,7 @@ def running_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many kept orders have one, two, three or more kept lines."""
     m = _model(spark, folder)
-    return sales.basket_size_distribution(m.cleaned_order, m.cleaned_order_item)
+    return sales.basket_size_distribution(m.order_buyers, m.item_lines)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +151,7 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def co_purchased_pairs(spark: SparkSession, folder: str, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders."""
     m = _model(spark, folder)
-    return sales.co_purchased_pairs(m.cleaned_order_item, min_orders, m.settings, m.items)
+    return sales.co_purchased_pairs(m.item_lines, min_orders, m.settings, m.items)
 
 
 # Lineage reports.
@@ -189,7 +189,7 @@ def approx_quantity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty products with the most kept order lines."""
-    return approx.approx_top_products(_model(spark, folder).cleaned_order_item)
+    return approx.approx_top_products(_model(spark, folder).item_lines)
 
 
 # Data-quality profiles.

@@ -83,9 +83,16 @@ class OrderModel:
     def dim_product(self) -> DataFrame:
         return gold.dim_product(self.cleaned_product)
 
+    # Narrowed silver views: the rows of cleaned_order / cleaned_order_item with
+    # only the columns the fact and id-level reports use.
+    @cached_property
+    def order_buyers(self) -> DataFrame:
+        return silver.order_buyers(self.orders, self.users, self.settings, self.user_rows_bound)
+
+    @cached_property
+    def item_lines(self) -> DataFrame:
+        return silver.item_lines(self.items, self.products, self.settings, self.product_rows_bound)
+
     @cached_property
     def fact_daily_order(self) -> DataFrame:
-        # The fact reads narrowed silver inputs: same rows, only the columns it uses.
-        buyers = silver.order_buyers(self.orders, self.users, self.settings, self.user_rows_bound)
-        lines = silver.item_lines(self.items, self.products, self.settings, self.product_rows_bound)
-        return gold.fact_daily_order(buyers, lines)
+        return gold.fact_daily_order(self.order_buyers, self.item_lines)
