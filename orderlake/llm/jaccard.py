@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import components
-from orderlake.llm.repeats import LOWEST, blocks_of, deal, group_starts, packs
+from orderlake.llm.repeats import DOC_BLOCKS, LOWEST, blocks_of, deal, doc_block, doc_key, group_starts, packs, together
 from orderlake.llm.storage import shuffle_partitions, stored
 from orderlake.llm.words import LOWER_ASCII, hash_runs, hash_words, mix, slices
 
@@ -53,8 +53,8 @@ def _distinct(part: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _shared_counts(docs: DataFrame, length: int) -> DataFrame:
-    """_doc, size and shared: per input row its number of n-grams, and in rows whose size is null
-    how many of them occur in other rows.  Short hashes may make ``shared`` too large, never too small."""
+    """_doc, size and shared per input row: its number of n-grams, and how many of its document's
+    occur in other rows.  Short hashes may make ``shared`` too large, never too small."""
     partitions = shuffle_partitions(docs)
     blocks = 2 * partitions
 
@@ -75,28 +75,45 @@ def _shared_counts(docs: DataFrame, length: int) -> DataFrame:
                     scaled = (grams[start] >> np.uint64(32)) * np.uint64(blocks)  # the fraction within the block
                     yield packs(deal(grams[start], blocks), owner, scaled.astype(np.uint32).view(np.int32), "ngrams")
 
+    def to_documents(doc: np.ndarray, size: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+        """Packs of pairs: a row's size, or -1, and a number of shared n-grams."""
+        block = doc_block(doc, DOC_BLOCKS * partitions).astype(np.int32)
+        return packs(np.repeat(block, 2), np.repeat(doc, 2), np.column_stack([size, shared]).astype(np.int32).ravel(), "ngrams")
+
     def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in together(count_each(batches)):
+            yield to_documents(*found)
+
+    def count_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for block, doc, values in blocks_of(batches, "ngrams"):
             if block < 0:
-                size, shared = values[::2], values[1::2]
-                doc = doc[::2]
-                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(size.astype(np.int64)), pa.array(shared.astype(np.int64))],
-                                                 ["_doc", "size", "shared"])
+                yield doc[::2], values[::2], values[1::2]
                 continue
             order = np.argsort(values, kind="stable")
             values, doc = values[order], doc[order]
-            start = group_starts(values)
-            several = np.diff(np.append(start, len(values))) > 1
-            doc = doc[np.repeat(several, np.diff(np.append(start, len(values))))]
+            count = np.diff(np.append(group_starts(values), len(values)))
+            doc = doc[np.repeat(count > 1, count)]
             doc, shared = np.unique(doc[doc != _MANY], return_counts=True)
-            if len(doc):
-                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.nulls(len(doc), pa.int64()), pa.array(shared)],
-                                                 ["_doc", "size", "shared"])
+            yield doc, np.full(len(doc), -1), shared
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, doc, values in blocks_of(batches, "ngrams"):
+            doc, size, shared = doc[::2], values[::2], values[1::2].astype(np.int64)
+            order = np.argsort(doc, kind="stable")
+            doc, size, shared = doc[order], size[order], shared[order]
+            start = group_starts(doc)
+            total = np.repeat(np.add.reduceat(shared, start), np.diff(np.append(start, len(doc))))
+            own = size >= 0
+            yield pa.RecordBatch.from_arrays([pa.array(doc[own]), pa.array(size[own].astype(np.int64)), pa.array(total[own])],
+                                             ["_doc", "size", "shared"])
+
+    shape = "block int, docs array<long>, counts array<int>, ngrams array<int>"
+
+    def by_block(dealt: DataFrame) -> DataFrame:
+        return dealt.repartition(partitions, "block").sortWithinPartitions("block")
 
-    return (docs.select("_doc", "text")
-            .mapInArrow(deal_ngrams, "block int, docs array<long>, counts array<int>, ngrams array<int>")
-            .repartition(partitions, "block").sortWithinPartitions("block")
-            .mapInArrow(count_shared, "_doc long, size long, shared long"))
+    counted = by_block(docs.select("_doc", "text").mapInArrow(deal_ngrams, shape)).mapInArrow(count_shared, shape)
+    return by_block(counted).mapInArrow(add_up, "_doc long, size long, shared long")
 
 
 def _sets(docs: DataFrame, length: int) -> DataFrame:
@@ -238,10 +255,9 @@ def similar_groups(docs: DataFrame, length: int = NGRAM_WORDS, percent: int = PE
     and no links.  component_id is the smallest doc_id that links lead to, the document's own
     included.  Rows that share a doc_id are one document, and a null doc_id counts as the smallest.
     """
-    docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)).alias("_doc"), "text")
+    docs = docs.select(doc_key(), "text")
     counts = stored(_shared_counts(docs, length), "ngram-counts")
-    enough = (counts.groupBy("_doc").agg(F.sum("shared").alias("shared"), F.min(F.when(F.col("size") > 0, F.col("size"))).alias("size"))
-              .where(F.col("shared") * 100 >= F.col("size") * percent).select("_doc"))
+    enough = counts.where((F.col("size") > 0) & (F.col("shared") * 100 >= F.col("size") * percent)).select("_doc").distinct()
     sets = stored(_sets(docs.join(enough.hint("shuffle_hash"), "_doc", "left_semi"), length), "ngram-sets")
     # Equal sets are one class, for which its smallest document stands.
     classes = sets.groupBy("size", "digest").agg(F.min("_doc").alias("first"))
@@ -252,7 +268,7 @@ def similar_groups(docs: DataFrame, length: int = NGRAM_WORDS, percent: int = PE
     groups = components(keys.join(met, "ngram").select(F.col("_doc").alias("a"), "b"))
     found = _links(groups.select(F.col("node").alias("_doc"), F.col("component").alias("group")).join(single, "_doc"), percent)
     linked = components(found.union(members.where("_doc != first").select("_doc", "first")))
-    return (counts.where("size is not null").select("_doc", "size")
+    return (counts.select("_doc", "size")
             .join(linked, F.col("_doc") == F.col("node"), "left")
             .select(F.nullif("_doc", F.lit(LOWEST)).alias("doc_id"), F.col("size").alias("n_shingles"),
                     F.nullif(F.coalesce("component", "_doc"), F.lit(LOWEST)).alias("component_id")))

@@ -23,7 +23,7 @@ from orderlake.llm.words import text_bytes
 
 WINDOW = 2048
 MAX_OPEN = 8192  # open sequences that a task holds before it pours them together
-CACHE_WORDS = 1_500_000  # distinct pieces of text whose ids a task remembers
+CACHE_WORDS = 1_000_000  # distinct pieces of text whose ids a task remembers
 
 # Kinds of bytes: 1 ASCII letter, 2 ASCII mark other than the apostrophe, 3 white space, 0 other.
 _KIND = np.zeros(256, dtype=np.uint8)

@@ -1,24 +1,31 @@
 """Cut out word sequences that an earlier document, or the same one, already holds.
 
 The corpus is a de Bruijn graph whose edges are its runs of 20 words.  Edges are dealt out by
-hash and each keeps the smallest document that has it; a join brings the repeated ones back to
-their documents.  There, neighbouring repeated edges form one unbranched path, and its place in
-the document gives the span of words to remove.
+hash and each keeps the smallest document that has it; the repeated ones are joined back to their
+documents.  There, neighbouring repeated edges form one unbranched path, and its place in the
+document gives the span of words to remove.
+
+Between tasks, edges travel in packs: one row for all that goes from one task to a block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.storage import shuffle_partitions
 from orderlake.llm.words import hash_runs, hash_spans, hash_words, mix, slices, text_bytes, word_spans
 
 EDGE_WORDS = 20
+DOC_BLOCKS = 4  # blocks of documents per partition
+HELD_VALUES = 1 << 22  # found in several blocks before they go on together
+_PRIME, _FACTOR = (1 << 31) - 1, 48271
 LOWEST = -(1 << 63)  # stands for a null doc_id
 _PACKS = "block int, docs array<long>, counts array<int>, edges array<long>"
 
@@ -62,22 +69,35 @@ def blocks_of(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[in
         yield current, *(np.concatenate(x) for x in zip(*held, strict=True))
 
 
+def together(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """Joins short arrays into longer ones, so that they travel in fewer packs."""
+    held: list[tuple[np.ndarray, ...]] = []
+    for arrays in found:
+        if len(arrays[0]):
+            held.append(arrays)
+        if sum(len(x[0]) for x in held) > HELD_VALUES:
+            yield [np.concatenate(x) for x in zip(*held, strict=True)]
+            held = []
+    if held:
+        yield [np.concatenate(x) for x in zip(*held, strict=True)]
+
+
 def deal(keys: np.ndarray, blocks: int) -> np.ndarray:
     """A block for each 64-bit key, in the order of the keys."""
     return ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
 
 
-def _by_doc(doc: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(doc, kind="stable")
-    first = group_starts(doc[order])
-    return pa.RecordBatch.from_arrays([
-        pa.array(doc[order][first]),
-        pa.ListArray.from_arrays(np.append(first, len(doc)).astype(np.int32), pa.array(edges[order].view(np.int64)))],
-        ["_doc", "_edges"])
+def doc_block(doc: Any, blocks: int) -> Any:
+    """A block for each document; the same for numpy arrays and, through ``doc_block_column``, columns."""
+    return doc % _PRIME * _FACTOR % _PRIME % blocks
+
+
+def doc_block_column(doc: Column, blocks: int) -> Column:
+    return (F.pmod(doc, F.lit(_PRIME)) * _FACTOR % _PRIME % blocks).cast("int")
 
 
 def repeated_edges(docs: DataFrame, length: int = EDGE_WORDS) -> DataFrame:
-    """_doc and _edges: hashes of the document's runs of words that a smaller doc_id also has.
+    """Packs, by ``doc_block``, of the documents' runs of words that a smaller doc_id also has.
 
     Of the copies of an edge in one part of the input only the first document's goes on, so a
     passage that most documents share does not gather in one task.
@@ -104,6 +124,10 @@ def repeated_edges(docs: DataFrame, length: int = EDGE_WORDS) -> DataFrame:
                     yield packs(-1 - (doc % blocks).astype(np.int32), doc, edges, "edges")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, edges in together(find_each(batches)):
+            yield packs(doc_block(doc, DOC_BLOCKS * partitions).astype(np.int32), doc, edges, "edges")
+
+    def find_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for block, doc, edges in blocks_of(batches, "edges"):
             if block >= 0:
                 order = np.argsort(edges)
@@ -112,28 +136,27 @@ def repeated_edges(docs: DataFrame, length: int = EDGE_WORDS) -> DataFrame:
                 smallest = np.minimum.reduceat(doc, start)
                 later = doc > np.repeat(smallest, np.diff(np.append(start, len(doc))))
                 doc, edges = doc[later], edges[later]
-            if len(doc):
-                yield _by_doc(doc, edges)
+            yield doc, edges
+
+    return (docs.select(doc_key(), "text").mapInArrow(deal_edges, _PACKS)
+            .repartition(partitions, "block").sortWithinPartitions("block").mapInArrow(find, _PACKS))
 
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)).alias("_doc"), "text")
-    found = (keyed.mapInArrow(deal_edges, _PACKS).repartition(partitions, "block").sortWithinPartitions("block")
-             .mapInArrow(find, "_doc long, _edges array<long>"))
-    return found.groupBy("_doc").agg(F.flatten(F.collect_list("_edges")).alias("_edges"))
 
+def doc_key() -> Column:
+    """doc_id as a number, called _doc; null is the smallest."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)).alias("_doc")
 
-def _cut(part: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Words, removed words and remaining text of each row."""
-    raw, rows = text_bytes(part.column("text"))
+
+def _cut(text: pa.Array, known_row: np.ndarray, known: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Words, removed words and remaining text of each row, given edges known to repeat and their rows."""
+    raw, rows = text_bytes(text)
     start, end = word_spans(raw, rows)
     first = np.searchsorted(start, rows)
     edges, first_edge = hash_runs(hash_spans(raw, start, end), first, length, short=False)
     size = np.diff(first)
     row = np.repeat(np.arange(len(size)), np.diff(first_edge)).astype(np.uint64)
     own = mix(edges + row * np.uint64(0x9E3779B97F4A7C15))
-    known = part.column("_edges")
-    known_row = np.repeat(np.arange(len(size)), np.diff(known.offsets.to_numpy())).astype(np.uint64)
-    hashes = known.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    repeated = np.isin(own, mix(hashes + known_row * np.uint64(0x9E3779B97F4A7C15)))
+    repeated = np.isin(own, mix(known.view(np.uint64) + known_row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
     order = np.argsort(own, kind="stable")  # the same run of words earlier in the same document
     again = np.ones(len(own), dtype=bool)
     again[order[group_starts(own[order])]] = False
@@ -162,19 +185,40 @@ def remove_repeats(docs: DataFrame, length: int = EDGE_WORDS) -> DataFrame:
     texts have no words.
     """
     docs = docs.drop("n_words", "n_removed", "kept_text")
-    repeated = repeated_edges(docs, length)
-    joined = (docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)))
-              .join(repeated.hint("shuffle_hash"), "_doc", "left")
-              .select(*(docs[c] for c in docs.columns), F.coalesce("_edges", F.array().cast("array<long>")).alias("_edges")))
+    partitions = shuffle_partitions(docs)
+    row = F.struct(*docs.columns)
+    texts = docs.select(doc_block_column(doc_key(), DOC_BLOCKS * partitions).alias("block"), doc_key(), row.alias("row"))
+    # A join of packs and texts: both go to the document's block, and the packs come first there.
+    met = (repeated_edges(docs, length).unionByName(texts, allowMissingColumns=True)
+           .repartition(partitions, "block").sortWithinPartitions(F.col("row").isNotNull()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        doc = edges = None
         for batch in batches:
-            for part in slices(batch, most=4 << 20):
-                size, removed, texts = _cut(part, length)
-                names = [n for n in part.schema.names if n != "_edges"]
+            is_text = batch.column("row").is_valid()
+            pack = batch.filter(pc.invert(is_text))
+            held += [(np.repeat(d.values.to_numpy(), c.values.to_numpy()), e.values.to_numpy())
+                     for d, c, e in zip(*(pack.column(n) for n in ("docs", "counts", "edges")), strict=True)]
+            batch = batch.filter(is_text)
+            if not batch.num_rows:
+                continue
+            if doc is None:
+                doc, edges = (np.concatenate(x) for x in zip(*held, strict=True)) if held else (np.zeros(0, np.int64),) * 2
+                order = np.argsort(doc, kind="stable")
+                doc, edges, held = doc[order], edges[order], []
+            columns = pa.RecordBatch.from_struct_array(batch.column("row"))
+            columns = columns.append_column("_doc", batch.column("_doc"))
+            for part in slices(columns, most=4 << 20):
+                own = part.column("_doc").to_numpy()
+                low, high = np.searchsorted(doc, own), np.searchsorted(doc, own, side="right")
+                count = high - low
+                at = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+                size, removed, kept = _cut(part.column("text"), np.repeat(np.arange(len(own)), count), edges[at], length)
+                names = part.schema.names[:-1]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(n) for n in names), pa.array(size, pa.int64()), pa.array(removed, pa.int64()),
-                     texts.cast(pa.string())], [*names, "n_words", "n_removed", "kept_text"])
+                    [*part.columns[:-1], pa.array(size, pa.int64()), pa.array(removed, pa.int64()), kept.cast(pa.string())],
+                    [*names, "n_words", "n_removed", "kept_text"])
 
     schema = docs.select("*").schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return joined.mapInArrow(run, schema)
+    return met.mapInArrow(run, schema)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 21  # bytes hashed at once; bounds the working memory
-PART_BYTES = 8 << 20  # text handled at once
+PART_BYTES = 4 << 20  # text handled at once
 _BASE = 0x9E3779B97F4A7C17
 _WORD_BASE = 0xD6E8FEB86659FD97
 
