@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.draws import choice
 
-# The three mail domains generated addresses use.
-EMAIL_DOMAINS = ["gmail.com", "outlook.com", "mail.com"]
+# The three mail domains generated addresses use; reserved, so no address is anyone's.
+EMAIL_DOMAINS = ["example.com", "example.org", "example.net"]
 
 
 def email_local_part(name: Column) -> Column:

@@ -6,10 +6,10 @@ inside whole-stage code generation on batch and streaming input alike:
 
 * line 1 of a file is its header and empty lines are skipped; a trailing
   carriage return is not data;
-* fields are split on commas outside double quotes, and a quoted field has its
-  quotes removed and doubled quotes undone;
+* Spark's CSV parser splits the fields: commas inside double quotes are data, and
+  doubled quotes in a quoted field stand for one;
 * fields bind to columns by position: missing ones are null, extra ones ignored,
-  an empty field is null, and a value that does not parse (or overflows) is null
+  an empty field (quoted or not) is null, and a value that does not parse (or overflows) is null
   while the row is kept.
 """
 
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlake.schemas import FEED_COLUMNS, ORIGIN_COLUMNS
 
-# One CSV field: a double-quoted run (with "" for a quote) or anything up to a comma.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+CSV_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_other_count", "quote": '"', "escape": '"'}
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -34,16 +33,11 @@ def line_text(line: Column) -> Column:
     return F.regexp_replace(line, r"\r$", "")
 
 
-def split_fields(text: Column) -> Column:
-    """Raw CSV fields of a line, quotes still on."""
-    return F.regexp_extract_all(text, F.lit(CSV_FIELD), 1)
-
-
-def field_value(raw: Column) -> Column:
-    """A raw field's text: unquoted, doubled quotes undone, unquoted empty as null."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).when(raw == "", F.lit(None).cast("string")).otherwise(raw)
+def split_fields(text: Column, feed: str) -> Column:
+    """The line's fields as ``values``, and ``fits``: whether there are as many as the feed has columns."""
+    names = [n for n, _ in FEED_COLUMNS[feed]]
+    fields = F.from_csv(text, ", ".join(f"`{n}` string" for n in [*names, "_other_count"]), CSV_OPTIONS)
+    return F.struct(F.array(*[fields[n] for n in names]).alias("values"), fields["_other_count"].isNull().alias("fits"))
 
 
 def parse_value(text: Column, type_name: str) -> Column:
@@ -53,7 +47,8 @@ def parse_value(text: Column, type_name: str) -> Column:
     if type_name in ("bigint", "int"):
         return F.when(text.rlike(_INTEGER), text.try_cast(type_name))
     if type_name == "double":
-        return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+        value = text.try_cast("double")
+        return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
     if type_name == "boolean":
         low = F.lower(text)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
@@ -80,15 +75,23 @@ def data_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
     return out.where(line_text(F.col("line")) != "")
 
 
-def field_values(lines: DataFrame) -> DataFrame:
-    """Adds ``_v``: the line's field values, unquoted, empty ones null."""
-    return lines.withColumn("_v", F.transform(split_fields(line_text(F.col("line"))), field_value))
+def field_values(lines: DataFrame, feeds: list[str]) -> DataFrame:
+    """Adds ``_v``: the fields of each line, split by its feed's columns.
+
+    The one-element explode keeps later expressions from splitting the line again.
+    """
+    text = line_text(F.col("line"))
+    fields = None
+    for feed in feeds:
+        split = split_fields(text, feed)
+        fields = F.when(F.col("feed") == feed, split) if fields is None else fields.when(F.col("feed") == feed, split)
+    return lines.withColumn("_v", F.explode(F.array(fields)))
 
 
 def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Typed rows of one feed from its line records, origin columns copied."""
-    values = field_values(data_lines(lines, feed))
-    typed = [parse_value(F.try_element_at(F.col("_v"), F.lit(i + 1)), t).alias(n)
+    values = field_values(data_lines(lines, feed), [feed])
+    typed = [parse_value(F.try_element_at(F.col("_v.values"), F.lit(i + 1)), t).alias(n)
              for i, (n, t) in enumerate(FEED_COLUMNS[feed])]
     return values.select(*typed, *[F.col(c) for c, _ in ORIGIN_COLUMNS])
 
@@ -96,22 +99,19 @@ def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
 def quarantine(lines: DataFrame) -> DataFrame:
     """Malformed data lines with a reason: 'field_count' or 'bad_value'.
 
-    One pass over the line records: the expected field count and the type checks
-    are chosen by the line's feed.  Bronze still receives these lines (with
+    One pass over the line records: the columns and the type checks are chosen by the line's feed.  Bronze still receives these lines (with
     nulls); this report lists them.
     """
-    values = field_values(data_lines(lines).where(F.col("feed").isin(*FEED_COLUMNS)))
-    expected, all_ok = None, None
+    values = field_values(data_lines(lines).where(F.col("feed").isin(*FEED_COLUMNS)), list(FEED_COLUMNS))
+    all_ok = None
     for feed, cols in FEED_COLUMNS.items():
         ok = None
         for i, (_, t) in enumerate(cols):
-            check = value_ok(F.try_element_at(F.col("_v"), F.lit(i + 1)), t)
+            check = value_ok(F.try_element_at(F.col("_v.values"), F.lit(i + 1)), t)
             ok = check if ok is None else ok & check
         is_feed = F.col("feed") == feed
-        expected = (F.when(is_feed, F.lit(len(cols))) if expected is None
-                    else expected.when(is_feed, F.lit(len(cols))))
         all_ok = F.when(is_feed, ok) if all_ok is None else all_ok.when(is_feed, ok)
-    reason = (F.when(F.size("_v") != expected, F.lit("field_count"))
+    reason = (F.when(~F.col("_v.fits"), F.lit("field_count"))
               .when(~all_ok, F.lit("bad_value")))
     return (values.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("source_file", "line_no", "feed", "line", "reason"))

@@ -3,38 +3,29 @@
 Spark's ``dropDuplicates`` keeps whichever row of a key it meets first inside a
 micro-batch, which is not necessarily the first to arrive.  Here a streaming
 aggregation keeps, per key, the row that is earliest in arrival order together
-with the key's first and last arrival (RocksDB state, combined on the map side
-before the shuffle, so a key with very many rows costs little).  It runs in
-update mode: each micro-batch yields the keys it touched.  A key is new exactly
-when its first arrival lies beyond the high-water mark, the latest arrival of
-all earlier micro-batches; only new keys are written.  This relies on landed
-files being consumed in arrival order, which holds when files land in order.
-
-Micro-batch ``n`` is computed once into ``<path>/_staged`` (replaced by the
-next micro-batch), then writes its first versions to ``<path>/batch_id=n`` and
-its mark to ``<path>/_marks/batch_id=n``, replacing both if the batch is
-replayed, so the table is exactly-once.  Readers (batch or stream) see the
-columns plus a ``batch_id`` partition column; folders starting with ``_`` are
-hidden from them.
+with the times of the first and the last micro-batch that had it (RocksDB state,
+combined on the map side before the shuffle, so a key with very many rows costs
+little).  It runs in update mode: each micro-batch yields the keys it touched.  A
+key is new exactly when both times are the same, whatever order files land in, so
+every key is written once.  A micro-batch's time is kept in the checkpoint and
+stays the same when it is replayed.
+
+Micro-batch ``n`` writes its first versions to ``<path>/batch_id=n`` and replaces
+them if it is replayed, so the table is exactly-once.  Readers (batch or stream)
+see the columns plus a ``batch_id`` partition column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.arrival import arrival_key
 
 
-def _arrival_position(col: str) -> F.Column:
-    """An arrival struct as a comparable (micros, source_file, line_no) struct."""
-    return F.struct(F.unix_micros(F.col(f"{col}.landed_at")).alias("us"),
-                    F.col(f"{col}.source_file").alias("file"), F.col(f"{col}.line_no").alias("line"))
-
-
 class FirstVersions:
     """Writes the first version of every key of a stream, once, to ``path``."""
 
@@ -43,43 +34,15 @@ class FirstVersions:
         self.source, self.key, self.columns = source, key, list(columns)
         self.path, self.checkpoint, self.name = path.rstrip("/"), checkpoint, name
 
-    @property
-    def marks(self) -> str:
-        return f"{self.path}/_marks"
-
     def _touched(self) -> DataFrame:
-        rows = self.source.where(F.col(self.key).isNotNull())
+        rows = self.source.where(F.col(self.key).isNotNull()).withColumn("_batch_time", F.current_timestamp())
         return rows.groupBy(self.key).agg(
             F.min_by(F.struct(*[F.col(c) for c in self.columns]), arrival_key()).alias("first"),
-            F.min(arrival_key()).alias("first_at"),
-            F.max(arrival_key()).alias("last_at"))
-
-    def _previous_mark(self, spark: SparkSession, batch_id: int):
-        try:
-            marks = spark.read.parquet(self.marks)
-        except Exception:
-            return None
-        rows = (marks.where(F.col("batch_id") < batch_id)
-                .orderBy(F.desc("batch_id")).limit(1).collect())
-        return rows[0] if rows else None
+            F.min("_batch_time").alias("first_batch"), F.max("_batch_time").alias("last_batch"))
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The micro-batch is computed once, into a staging folder that the next
-        # micro-batch (or a replay of this one) replaces; both outputs read it.
-        staged_path = f"{self.path}/_staged"
-        batch.write.mode("overwrite").parquet(staged_path)
-        touched = spark.read.parquet(staged_path)
-        mark = self._previous_mark(spark, batch_id)
-        new = touched
-        if mark is not None:
-            fence = F.struct(F.lit(mark["us"]).cast("bigint").alias("us"),
-                             F.lit(mark["file"]).alias("file"), F.lit(mark["line"]).cast("int").alias("line"))
-            new = touched.where(_arrival_position("first_at") > fence)
-        new.select("first.*").write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        top = touched.agg(F.max(_arrival_position("last_at")).alias("m")).select("m.*")
-        (top.where(F.col("us").isNotNull())
-         .write.mode("overwrite").parquet(f"{self.marks}/batch_id={batch_id}"))
+        new = batch.where("first_batch = last_batch").select("first.*")
+        new.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def start(self) -> StreamingQuery:
         return (self._touched().writeStream.queryName(self.name).outputMode("update")

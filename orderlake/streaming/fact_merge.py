@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.plans import gold
+from orderlake.streaming.io import finish, stored_table
 
 
 class FactMerge:
@@ -66,8 +67,6 @@ class FactMerge:
          .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(self.fact))
 
     def run(self) -> dict[str, int]:
-        from orderlake.streaming.io import finish
-
         q: StreamingQuery = (self._touched_orders().writeStream.queryName(self.name)
                              .option("checkpointLocation", self.pipeline.layout.checkpoint(self.name))
                              .foreachBatch(self._merge).trigger(availableNow=True).start())
@@ -75,7 +74,5 @@ class FactMerge:
 
 
 def _stored_fact(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(gold.FACT_SCHEMA).parquet(path).select(*gold.FACT_COLUMNS)
-    except Exception:
-        return None
+    stored = stored_table(spark, path, gold.FACT_SCHEMA)
+    return None if stored is None else stored.select(*gold.FACT_COLUMNS)

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+def stored_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """A stored table, or None if nothing was ever written there; any other failure to read is raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Make sure a folder a stream reads from exists, by writing zero rows to it once."""
-    try:
-        spark.read.schema(schema).parquet(path)
+    if stored_table(spark, path, schema) is not None:
         return
-    except Exception:
-        pass
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 

@@ -5,16 +5,33 @@ side lands.  A key known to be heavy on the left (a house account, a best
 selling product) would put all of its state and work into one partition; its
 left rows are therefore spread over ``buckets`` sub-keys and its right rows are
 replicated once per sub-key.  Heavy keys are configuration (found by the skew
-profile), which keeps the salting stable across restarts.
+profile).  State of earlier runs only fits the keys it was built with, so
+``kept_hot_keys`` stores them on a stream's first run and later runs use those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.streaming.io import stored_table
+
+
+def kept_hot_keys(spark: SparkSession, path: str, hot_keys: Sequence[int], buckets: int) -> tuple[list[int], int]:
+    """The heavy keys and sub-key count stored at ``path``; the given ones if none are stored yet.
+
+    To change them, start the join's stream and its output table anew from the tables it reads.
+    """
+    stored = stored_table(spark, path)
+    row = None if stored is None else stored.first()
+    if row is None:
+        shape = "hot_keys array<bigint>, buckets int"
+        spark.createDataFrame([([int(k) for k in hot_keys], buckets)], shape).coalesce(1).write.mode("overwrite").parquet(path)
+        return [int(k) for k in hot_keys], buckets
+    return list(row["hot_keys"]), row["buckets"]
+
 
 def salted_stream_join(left: DataFrame, right: DataFrame, key: str, spread: str,
                        hot_keys: Sequence[int] = (), buckets: int = 8) -> DataFrame:

@@ -27,8 +27,8 @@ from orderlake.plans.gold import read_gold, write_gold
 from orderlake.schemas import FEED_TABLES, feed_schema, line_schema
 from orderlake.sources.lines import parse_feed_lines
 from orderlake.streaming.dedup import first_versions
-from orderlake.streaming.io import ensure_folder, finish, start_append
-from orderlake.streaming.joins import salted_stream_join
+from orderlake.streaming.io import ensure_folder, finish, start_append, stored_table
+from orderlake.streaming.joins import kept_hot_keys, salted_stream_join
 
 
 # Silver tables holding first versions, and the feed each one comes from.
@@ -63,7 +63,8 @@ class IncrementalPipeline:
     """One landing area and its bronze, silver and gold tables.
 
     hot_users / hot_products: keys known to be heavy (from the skew profile);
-    the two silver joins salt them over ``salt_buckets`` sub-keys.
+    the two silver joins salt them over ``salt_buckets`` sub-keys.  A join keeps
+    the keys of its first run; later runs of the same folder ignore other values.
     """
 
     def __init__(self, spark: SparkSession, root: str, hot_users: Sequence[int] = (),
@@ -128,13 +129,17 @@ class IncrementalPipeline:
                          l.checkpoint("cleaned_order_item"), "cleaned_order_item")], self.state_rows))
         return stats
 
+    def _hot(self, stream: str, keys: Sequence[int]) -> tuple[list[int], int]:
+        return kept_hot_keys(self.spark, f"{self.layout.root}/_settings/{stream}", keys, self.salt_buckets)
+
     def _cleaned_order(self) -> DataFrame:
         l = self.layout
         orders = self._stream(l.silver("first_order"), feed_schema("orders", with_origin=False))
         users = self._stream(l.silver("cleaned_user"), feed_schema("users", with_origin=False)).select(
             "user_id", F.col("name").alias("user_name"), F.col("email").alias("user_email"),
             F.col("phone").alias("user_phone"))
-        joined = salted_stream_join(orders, users, "user_id", "order_id", self.hot_users, self.salt_buckets)
+        joined = salted_stream_join(orders, users, "user_id", "order_id",
+                                    *self._hot("cleaned_order", self.hot_users))
         return joined.select(*silver.CLEANED_ORDER_COLUMNS)
 
     def _cleaned_order_item(self) -> DataFrame:
@@ -142,8 +147,8 @@ class IncrementalPipeline:
         items = self._stream(l.silver("first_item"), feed_schema("order_items", with_origin=False))
         products = self._stream(l.silver("cleaned_product"), feed_schema("products", with_origin=False)).select(
             "product_id", F.col("name").alias("product_name"), F.col("category").alias("product_category"))
-        joined = salted_stream_join(items, products, "product_id", "order_item_id", self.hot_products,
-                                    self.salt_buckets)
+        joined = salted_stream_join(items, products, "product_id", "order_item_id",
+                                    *self._hot("cleaned_order_item", self.hot_products))
         return joined.select(*silver.CLEANED_ITEM_COLUMNS)
 
     def silver_table(self, table: str) -> DataFrame:
@@ -178,16 +183,25 @@ class IncrementalPipeline:
         return read_gold(self.spark, self.layout.gold(table), table)
 
     def run(self) -> dict[str, int]:
-        """One incremental run; gold is refreshed only when some stream read rows."""
+        """One incremental run; gold is refreshed when some stream read rows or an earlier run stopped early."""
+        behind = not self._gold_is_current()
+        self._mark_gold(current=False)
         stats = self.run_bronze()
         stats.update(self.run_silver())
-        if any(stats.values()) or not self._gold_exists():
+        if behind or any(stats.values()):
             self.run_gold()
+        self._mark_gold(current=True)
         return stats
 
-    def _gold_exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.layout.gold("fact_daily_order")).schema
-            return True
-        except Exception:
-            return False
+    # Set to false before a run changes anything and to true once gold holds all of silver.
+    @property
+    def _gold_mark(self) -> str:
+        return f"{self.layout.root}/_settings/gold_current"
+
+    def _gold_is_current(self) -> bool:
+        stored = stored_table(self.spark, self._gold_mark)
+        row = None if stored is None else stored.first()
+        return row is not None and row["current"]
+
+    def _mark_gold(self, current: bool) -> None:
+        self.spark.createDataFrame([(current,)], "current boolean").coalesce(1).write.mode("overwrite").parquet(self._gold_mark)

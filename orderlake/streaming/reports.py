@@ -20,18 +20,10 @@ from pyspark.sql import functions as F
 from orderlake.functions.arrival import arrival_key
 from orderlake.functions.dates import month_start, utc_date
 from orderlake.schemas import feed_names, feed_schema
-from orderlake.streaming.io import finish
+from orderlake.streaming.io import finish, stored_table
 from orderlake.streaming.pipeline import IncrementalPipeline
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 class MonthlyProductTotals:
     """Stored quantity per (month, product_name), merged batch by batch.
 
@@ -55,7 +47,7 @@ class MonthlyProductTotals:
         return orders.join(items, "order_id", "inner").where(F.col("month").isNotNull())
 
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        stored = _stored(spark, self.path)
+        stored = stored_table(spark, self.path)
         if stored is None:
             return None
         older = stored.where(F.col("batch_id") < batch_id)
@@ -82,7 +74,7 @@ class MonthlyProductTotals:
 
     def result(self) -> DataFrame:
         spark = self.pipeline.spark
-        stored = _stored(spark, self.path)
+        stored = stored_table(spark, self.path)
         if stored is None:
             return spark.createDataFrame([], "month date, product_name string, product_total_qty bigint")
         last = stored.agg(F.max("batch_id")).first()[0]
@@ -126,7 +118,7 @@ class KeyedUpsert:
         return f"{self.path}/_snapshots"
 
     def _latest_snapshot(self) -> tuple[DataFrame, int] | None:
-        snaps = _stored(self.pipeline.spark, self.snapshots)
+        snaps = stored_table(self.pipeline.spark, self.snapshots)
         if snaps is None:
             return None
         upto = snaps.agg(F.max("upto")).first()[0]
@@ -141,7 +133,7 @@ class KeyedUpsert:
         written after it.
         """
         spark = self.pipeline.spark
-        log = _stored(spark, self.path)
+        log = stored_table(spark, self.path)
         if log is None:
             schema = feed_schema(self.feed, with_origin=False)
             return spark.createDataFrame([], schema).withColumn("versions", F.lit(None).cast("bigint"))
@@ -160,7 +152,7 @@ class KeyedUpsert:
         The snapshot is written as ``_snapshots/upto=<last batch>``; writing it
         again for the same batch replaces it.
         """
-        log = _stored(self.pipeline.spark, self.path)
+        log = stored_table(self.pipeline.spark, self.path)
         if log is None:
             return
         upto = log.agg(F.max("batch_id")).first()[0]
@@ -188,14 +180,13 @@ def hourly_order_counts(pipeline: IncrementalPipeline, watermark: str = "2 days"
                         name: str = "hourly_order_counts") -> dict[str, int]:
     """Append first-version orders per hour of updated_at, with a watermark.
 
-    Rows whose updated_at is more than ``watermark`` behind the latest seen are
+    Reads the stored first versions, so later versions of an order never count.
+    Orders whose updated_at is more than ``watermark`` behind the latest seen are
     dropped; an hour is written once the watermark has passed its end.
     """
     p, l = pipeline, pipeline.layout
-    rows = (p.table_stream(l.bronze("orders"), feed_schema("orders"))
-            .where(F.col("order_id").isNotNull() & F.col("updated_at").isNotNull())
-            .withWatermark("updated_at", watermark)
-            .dropDuplicatesWithinWatermark(["order_id"]))
+    rows = (p.table_stream(l.silver("first_order"), feed_schema("orders", with_origin=False))
+            .where(F.col("updated_at").isNotNull()).withWatermark("updated_at", watermark))
     counts = (rows.groupBy(F.window("updated_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("orders"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders"))

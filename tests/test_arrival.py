@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from orderlake.functions.arrival import first_by_arrival, last_by_arrival
 
-from conftest import norm
+from table_tools import norm
 
 UTC = dt.timezone.utc
 SCHEMA = "k bigint, v string, landed_at timestamp, source_file string, line_no int"

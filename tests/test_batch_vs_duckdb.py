@@ -9,7 +9,7 @@ import pytest
 from orderlake import jobs
 from orderlake.plans import gold, lineage, profiles, reports, sales, silver
 
-from conftest import duck_views, norm
+from table_tools import duck_views, norm
 
 CASES = {
     "cleaned_user": silver.CLEANED_USER_SQL,

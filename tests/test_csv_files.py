@@ -11,7 +11,7 @@ from orderlake.schemas import feed_schema
 from orderlake.session import new_workspace
 from orderlake.sources.csv_files import export_dated_csv, read_dated_csv
 
-from conftest import norm
+from table_tools import norm
 
 UTC = dt.timezone.utc
 

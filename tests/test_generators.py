@@ -12,7 +12,7 @@ from orderlake.operators.indexing import dense_positions
 from orderlake.schemas import CANONICAL_STATUSES
 from orderlake.synthetic import generators as g
 
-from conftest import norm
+from table_tools import norm
 
 UTC = dt.timezone.utc
 
@@ -27,7 +27,7 @@ def test_users_one_per_landed_id(spark):
     assert sorted(r.user_id for r in rows) == [5, 7, 9]
     for r in rows:
         local = r.name.lower().replace(" ", ".")
-        assert r.email.split("@")[0] == local and r.email.split("@")[1] in ("gmail.com", "outlook.com", "mail.com")
+        assert r.email.split("@")[0] == local and r.email.split("@")[1] in ("example.com", "example.org", "example.net")
         assert r.is_active in (True, False) and r.phone and r.last_modified == dt.date(2025, 12, 10)
 
 

@@ -10,7 +10,7 @@ from orderlake.operators.joins import JoinSettings
 from orderlake.plans import reports
 from orderlake.plans.model import OrderModel
 
-from conftest import norm
+from table_tools import norm
 import golden
 
 

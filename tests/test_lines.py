@@ -12,7 +12,7 @@ from orderlake.schemas import FEED_COLUMNS, line_schema
 from orderlake.sources.lines import parse_feed_lines, quarantine
 from orderlake.sources.feeds import read_table
 
-from conftest import norm
+from table_tools import norm
 
 UTC = dt.timezone.utc
 LANDED = dt.datetime(2026, 2, 2, tzinfo=UTC)
@@ -162,3 +162,20 @@ def _expected_quarantine(raw_rows):
         if any(v != "" and p is None for v, p in zip(fields, parsed)):
             out.append((source_file, line_no, feed, line, "bad_value"))
     return out
+
+
+def test_empty_first_overflowing_quoted_and_long_fields(spark):
+    """Made-up lines at the limits of what a field can hold."""
+    long_name = "x," * 100_000
+    lines = spark.createDataFrame([
+        ("o.csv", 2, "orders", ",1001,pending,2026-02-01T00:00:00", None),
+        ("o.csv", 3, "orders", '"",1001,"a ""b"", c",2026-02-01T00:00:00', None),
+        ("o.csv", 4, "orders", "1,2,3", None), ("o.csv", 5, "orders", "1,2,3,2026-02-01T00:00:00,5", None),
+        ("p.csv", 2, "products", f'1,"{long_name}",Books,1e400,2026-02-01', None)],
+        "source_file string, line_no int, feed string, line string, landed_at timestamp")
+    orders = {r.line_no: (r.order_id, r.user_id, r.status) for r in parse_feed_lines(lines, "orders").collect()}
+    assert orders == {2: (None, 1001, "pending"), 3: (None, 1001, 'a "b", c'), 4: (1, 2, "3"), 5: (1, 2, "3")}
+    product = parse_feed_lines(lines, "products").first()
+    assert product.name == long_name and product.price is None and product.category == "Books"
+    assert {(r.source_file, r.line_no, r.reason) for r in quarantine(lines).collect()} == {
+        ("o.csv", 4, "field_count"), ("o.csv", 5, "field_count"), ("p.csv", 2, "bad_value")}

@@ -13,7 +13,8 @@ from orderlake.streaming import reports as sreports
 from orderlake.streaming.dedup import first_versions
 from orderlake.streaming.pipeline import IncrementalPipeline
 
-from conftest import norm
+import pytest
+from table_tools import norm
 import golden
 
 
@@ -126,6 +127,7 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark):
         spark.createDataFrame(data, feed_schema("orders")).write.mode("append").parquet(
             p.layout.landing_rows("orders"))
         p.run_bronze()
+        p.run_silver()
         sreports.hourly_order_counts(p)
 
     # Made-up orders; order 1 is delivered twice.
@@ -133,8 +135,9 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark):
           (1, t(2026, 1, 1, 10, 5))], 2)
     # Order 4 is late but within two days of the newest time seen so far.
     land([(5, t(2026, 1, 5, 0, 0)), (4, t(2026, 1, 1, 10, 50))], 6)
-    # Order 6 is more than two days behind: dropped.  Order 7 closes 5 January.
-    land([(6, t(2026, 1, 1, 12, 0)), (7, t(2026, 1, 9, 0, 0))], 10)
+    # Order 6 is more than two days behind: dropped.  Order 7 closes 5 January.  Order 2 gets
+    # another version long after its first, which counts no more.
+    land([(6, t(2026, 1, 1, 12, 0)), (7, t(2026, 1, 9, 0, 0)), (2, t(2026, 1, 8, 0, 0))], 10)
     got = spark.read.parquet(p.layout.gold("hourly_order_counts")).select("window_start", "orders").collect()
     assert norm(got) == norm([(t(2026, 1, 1, 10), 3), (t(2026, 1, 1, 11), 1), (t(2026, 1, 5, 0), 1)])
 
@@ -181,3 +184,53 @@ def test_compacted_upsert_reads_the_same(spark):
     assert len(compacted) == 5
     orders.compact()
     assert norm(orders.result().collect()) == compacted
+
+
+def _land(spark, p, feed, rows, landed, file):
+    """Rows as a landed file; ``rows`` hold the feed's own columns."""
+    data = [(*r, file, i + 2, landed) for i, r in enumerate(rows)]
+    spark.createDataFrame(data, feed_schema(feed)).write.mode("append").parquet(p.layout.landing_rows(feed))
+
+
+def _when(day: int) -> dt.datetime:
+    return dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+
+
+def test_keys_of_an_older_file_that_lands_later_are_kept_once(spark):
+    p = IncrementalPipeline(spark, new_workspace(spark, "late-file"))
+    for day, orders in ((5, [1, 2]), (3, [2, 3]), (5, [4, 1])):  # made-up orders
+        _land(spark, p, "orders", [(k, 9, "pending", _when(day)) for k in orders], _when(day), f"orders_{day}.csv")
+        p.run_bronze()
+        p.run_silver()
+    assert sorted(r.order_id for r in p.silver_table("first_order").collect()) == [1, 2, 3, 4]
+
+
+def test_a_join_keeps_the_heavy_keys_of_its_first_run(spark):
+    root = new_workspace(spark, "heavy-keys")
+    for run, hot in enumerate(([], [5], [])):
+        p = IncrementalPipeline(spark, root, hot_users=hot)
+        if run == 0:
+            _land(spark, p, "users", [(5, "A", None, None, True, dt.date(2026, 1, 1))], _when(1), "users.csv")
+        _land(spark, p, "orders", [(run * 20 + k, 5, "pending", _when(1)) for k in range(20)], _when(run + 1), f"o{run}.csv")
+        p.run_bronze()
+        p.run_silver()
+    assert p.silver_table("cleaned_order").count() == 60
+
+
+def test_an_idle_run_finishes_gold_after_a_stop(spark):
+    p = IncrementalPipeline(spark, new_workspace(spark, "stopped"))
+    _land(spark, p, "users", [(5, "A", None, None, True, dt.date(2026, 1, 1))], _when(1), "users.csv")
+    _land(spark, p, "products", [(7, "P", "Books", 1.0, dt.date(2026, 1, 1))], _when(1), "products.csv")
+    finish_gold = p.run_gold
+    for n in (1, 2):
+        _land(spark, p, "orders", [(n, 5, "pending", _when(1))], _when(n), f"o{n}.csv")
+        _land(spark, p, "order_items", [(n, 7, n, 1, 2.0, "pending", _when(1))], _when(n), f"i{n}.csv")
+        if n == 2:
+            def stop():
+                raise KeyboardInterrupt
+            p.run_gold = stop
+            with pytest.raises(KeyboardInterrupt):
+                p.run()
+            p.run_gold = finish_gold
+        p.run()
+    assert p.gold_table("fact_daily_order").count() == 2
