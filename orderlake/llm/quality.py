@@ -71,6 +71,17 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (key & np.uint64((1 << BITS) - 1)).astype(np.int64), value, np.searchsorted(row, np.arange(len(column) + 1))
 
 
+def _all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``features`` of many texts, worked out in parts to save memory."""
+    slots, values, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)], [np.zeros(1, np.int64)]
+    for at in range(0, len(texts), PART_ROWS):
+        slot, value, first = features(texts.slice(at, PART_ROWS))
+        slots.append(slot.astype(np.int32))
+        values.append(value.astype(np.float32))
+        sizes.append(np.diff(first))
+    return np.concatenate(slots), np.concatenate(values), np.cumsum(np.concatenate(sizes))
+
+
 def _scores(weights: np.ndarray, slot: np.ndarray, value: np.ndarray, first: np.ndarray) -> np.ndarray:
     total = np.concatenate([[0.0], np.cumsum(weights[slot] * value)])
     return total[first[1:]] - total[first[:-1]]
@@ -82,7 +93,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit(texts: pa.Array, grades: np.ndarray, levels: int, seed: int = 0) -> Grades:
     """Fit by stochastic gradient steps with a rate per weight (Adagrad)."""
-    slot, value, first = features(texts)
+    slot, value, first = _all_features(texts)
     grades = np.asarray(grades)
     share = np.array([(grades >= k).mean() for k in range(1, levels)]).clip(1e-3, 1 - 1e-3)
     weights, thresholds = np.zeros(1 << BITS), -np.log(share / (1 - share))
