@@ -186,7 +186,7 @@ def test_compacted_upsert_reads_the_same(spark):
     assert norm(orders.result().collect()) == compacted
 
 
-def _land(spark, p, feed, rows, landed, file):
+def _land_file(spark, p, feed, rows, landed, file):
     """Rows as a landed file; ``rows`` hold the feed's own columns."""
     data = [(*r, file, i + 2, landed) for i, r in enumerate(rows)]
     spark.createDataFrame(data, feed_schema(feed)).write.mode("append").parquet(p.layout.landing_rows(feed))
@@ -199,7 +199,7 @@ def _when(day: int) -> dt.datetime:
 def test_keys_of_an_older_file_that_lands_later_are_kept_once(spark):
     p = IncrementalPipeline(spark, new_workspace(spark, "late-file"))
     for day, orders in ((5, [1, 2]), (3, [2, 3]), (5, [4, 1])):  # made-up orders
-        _land(spark, p, "orders", [(k, 9, "pending", _when(day)) for k in orders], _when(day), f"orders_{day}.csv")
+        _land_file(spark, p, "orders", [(k, 9, "pending", _when(day)) for k in orders], _when(day), f"orders_{day}.csv")
         p.run_bronze()
         p.run_silver()
     assert sorted(r.order_id for r in p.silver_table("first_order").collect()) == [1, 2, 3, 4]
@@ -210,8 +210,8 @@ def test_a_join_keeps_the_heavy_keys_of_its_first_run(spark):
     for run, hot in enumerate(([], [5], [])):
         p = IncrementalPipeline(spark, root, hot_users=hot)
         if run == 0:
-            _land(spark, p, "users", [(5, "A", None, None, True, dt.date(2026, 1, 1))], _when(1), "users.csv")
-        _land(spark, p, "orders", [(run * 20 + k, 5, "pending", _when(1)) for k in range(20)], _when(run + 1), f"o{run}.csv")
+            _land_file(spark, p, "users", [(5, "A", None, None, True, dt.date(2026, 1, 1))], _when(1), "users.csv")
+        _land_file(spark, p, "orders", [(run * 20 + k, 5, "pending", _when(1)) for k in range(20)], _when(run + 1), f"o{run}.csv")
         p.run_bronze()
         p.run_silver()
     assert p.silver_table("cleaned_order").count() == 60
@@ -219,12 +219,12 @@ def test_a_join_keeps_the_heavy_keys_of_its_first_run(spark):
 
 def test_an_idle_run_finishes_gold_after_a_stop(spark):
     p = IncrementalPipeline(spark, new_workspace(spark, "stopped"))
-    _land(spark, p, "users", [(5, "A", None, None, True, dt.date(2026, 1, 1))], _when(1), "users.csv")
-    _land(spark, p, "products", [(7, "P", "Books", 1.0, dt.date(2026, 1, 1))], _when(1), "products.csv")
+    _land_file(spark, p, "users", [(5, "A", None, None, True, dt.date(2026, 1, 1))], _when(1), "users.csv")
+    _land_file(spark, p, "products", [(7, "P", "Books", 1.0, dt.date(2026, 1, 1))], _when(1), "products.csv")
     finish_gold = p.run_gold
     for n in (1, 2):
-        _land(spark, p, "orders", [(n, 5, "pending", _when(1))], _when(n), f"o{n}.csv")
-        _land(spark, p, "order_items", [(n, 7, n, 1, 2.0, "pending", _when(1))], _when(n), f"i{n}.csv")
+        _land_file(spark, p, "orders", [(n, 5, "pending", _when(1))], _when(n), f"o{n}.csv")
+        _land_file(spark, p, "order_items", [(n, 7, n, 1, 2.0, "pending", _when(1))], _when(n), f"i{n}.csv")
         if n == 2:
             def stop():
                 raise KeyboardInterrupt
