@@ -116,8 +116,9 @@ def _shared_counts(docs: DataFrame, length: int) -> DataFrame:
     return by_block(counted).mapInArrow(add_up, "_doc long, size long, shared long")
 
 
-def _sets(docs: DataFrame, length: int) -> DataFrame:
-    """_doc, size, digest (of the set) and ngrams of every row that has any."""
+def _sets(docs: DataFrame, length: int, whole: bool) -> DataFrame:
+    """_doc, size and either the n-grams (``whole``) or a digest of them for every row that has any."""
+    columns = "_doc long, size long, " + ("ngrams array<long>" if whole else "digest long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,14 +129,13 @@ def _sets(docs: DataFrame, length: int) -> DataFrame:
                 start = group_starts(row)
                 if not len(start):
                     continue
-                digest = np.add.reduceat(mix(grams), start)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("_doc").take(pa.array(row[start])), pa.array(np.diff(np.append(start, len(row)))),
-                    pa.array(digest.view(np.int64)),
-                    pa.ListArray.from_arrays(np.append(start, len(row)).astype(np.int32), pa.array(grams.view(np.int64)))],
-                    ["_doc", "size", "digest", "ngrams"])
+                end = np.append(start, len(row))
+                content = (pa.ListArray.from_arrays(end.astype(np.int32), pa.array(grams.view(np.int64))) if whole
+                           else pa.array(np.add.reduceat(mix(grams), start).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("_doc").take(pa.array(row[start])), pa.array(np.diff(end)), content],
+                                                 ["_doc", "size", "ngrams" if whole else "digest"])
 
-    return docs.select("_doc", "text").mapInArrow(run, "_doc long, size long, digest long, ngrams array<long>")
+    return docs.select("_doc", "text").mapInArrow(run, columns)
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -225,18 +225,19 @@ def block_links(docs: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent:
             if forest.join(int(i), int(j))]
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """a and b: links within each group of ``members`` (group, _doc, size, ngrams).
+def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """a and b: links within each of ``groups`` (group, _doc), whose n-grams are in ``sets``.
 
     A large group is cut into parts, and every two parts are multiplied in a task of their own.
+    Only ids are dealt out to the tasks at first; the n-grams join them last.
     """
-    parts = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("parts"))
+    parts = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("_doc"), F.col("parts")).cast("int")
     other = F.col("_other")
-    dealt = (members.join(parts, "group").withColumn("_part", part)
+    tasks = (groups.join(parts, "group").withColumn("_part", part)
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("group", F.least("_part", other).alias("low"), F.greatest("_part", other).alias("high"),
-                     "_doc", "size", "ngrams"))
+             .select("group", F.least("_part", other).alias("low"), F.greatest("_part", other).alias("high"), "_doc"))
+    dealt = sets.join(tasks.hint("shuffle_hash"), "_doc")
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -258,16 +259,17 @@ def similar_groups(docs: DataFrame, length: int = NGRAM_WORDS, percent: int = PE
     docs = docs.select(doc_key(), "text")
     counts = stored(_shared_counts(docs, length), "ngram-counts")
     enough = counts.where((F.col("size") > 0) & (F.col("shared") * 100 >= F.col("size") * percent)).select("_doc").distinct()
-    sets = stored(_sets(docs.join(enough.hint("shuffle_hash"), "_doc", "left_semi"), length), "ngram-sets")
     # Equal sets are one class, for which its smallest document stands.
-    classes = sets.groupBy("size", "digest").agg(F.min("_doc").alias("first"))
-    members = stored(sets.select("_doc", "size", "digest").join(classes, ["size", "digest"]).select("_doc", "first"), "classes")
-    single = stored(sets.join(members.where("_doc = first").select("_doc").distinct(), "_doc", "left_semi"), "class-sets")
-    keys = stored(_rarest(single, percent), "ngram-keys")
+    digests = stored(_sets(docs, length, whole=False).join(enough, "_doc", "left_semi"), "set-digests")
+    classes = digests.groupBy("size", "digest").agg(F.min("_doc").alias("first"))
+    copies = digests.join(classes, ["size", "digest"]).where("_doc != first").select("_doc", "first")
+    first = classes.select(F.col("first").alias("_doc")).distinct()
+    sets = stored(_sets(docs.join(first.hint("shuffle_hash"), "_doc", "left_semi"), length, whole=True), "ngram-sets")
+    keys = stored(_rarest(sets, percent), "ngram-keys")
     met = keys.groupBy("ngram").agg(F.min("_doc").alias("b"), F.max("_doc").alias("_last")).where("b != _last")
     groups = components(keys.join(met, "ngram").select(F.col("_doc").alias("a"), "b"))
-    found = _links(groups.select(F.col("node").alias("_doc"), F.col("component").alias("group")).join(single, "_doc"), percent)
-    linked = components(found.union(members.where("_doc != first").select("_doc", "first")))
+    found = _links(groups.select(F.col("node").alias("_doc"), F.col("component").alias("group")), sets, percent)
+    linked = components(found.union(copies))
     return (counts.select("_doc", "size")
             .join(linked, F.col("_doc") == F.col("node"), "left")
             .select(F.nullif("_doc", F.lit(LOWEST)).alias("doc_id"), F.col("size").alias("n_shingles"),
