@@ -13,6 +13,7 @@ pair's overlap.  Most of it is never computed:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import Any
 
@@ -32,6 +33,7 @@ PERCENT = 75
 SLOT_BITS = 20  # log2 of the hashed counts that order n-grams by frequency
 BLOCK_DOCS = 256  # documents on each side of a block product
 SLAB_NGRAMS = 1 << 13
+_STEP = 1 << 32  # between the numbers of the first parts of neighbouring steps of size
 _MANY = (1 << 63) - 1  # in place of a document: the n-gram occurs in several
 
 
@@ -228,16 +230,22 @@ def block_links(docs: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent:
 def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """a and b: links within each of ``groups`` (group, _doc), whose n-grams are in ``sets``.
 
-    A large group is cut into parts, and every two parts are multiplied in a task of their own.
-    Only ids are dealt out to the tasks at first; the n-grams join them last.
+    A large group is split by size, into steps so wide that linked documents are at most one apart,
+    and each step into parts.  Every two parts that may hold links are multiplied in a task of
+    their own.  Only ids are dealt out to the tasks at first; the n-grams join them last.
     """
-    parts = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("_doc"), F.col("parts")).cast("int")
-    other = F.col("_other")
-    tasks = (groups.join(parts, "group").withColumn("_part", part)
-             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("group", F.least("_part", other).alias("low"), F.greatest("_part", other).alias("high"), "_doc"))
-    dealt = sets.join(tasks.hint("shuffle_hash"), "_doc")
+    rows = sets.select("_doc", "size").distinct().join(groups, "_doc")
+    step = F.floor(F.log("size") / math.log(100 / percent + 1e-6))
+    placed = (rows.join(rows.groupBy("group").agg(F.count(F.lit(1)).alias("_rows")), "group")
+              .select("group", "_doc", "size", F.when(F.col("_rows") > BLOCK_DOCS, step).otherwise(0).alias("step")))
+    parts = placed.groupBy("group", "step").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).alias("parts"))
+    near = (parts.select("group", "parts", F.col("step").alias("_own"), F.explode(F.expr("sequence(step - 1, step + 1)")).alias("step"))
+            .select("group", "step", F.explode(F.expr("sequence(0, parts - 1)")).alias("_part"), "_own")
+            .select("group", "step", (F.col("_own") * _STEP + F.col("_part")).alias("_other")))
+    own = F.col("step") * _STEP + F.pmod(F.xxhash64("_doc"), F.col("parts"))
+    tasks = (placed.join(parts, ["group", "step"]).withColumn("_part", own).join(near, ["group", "step"])
+             .select("group", F.least("_part", "_other").alias("low"), F.greatest("_part", "_other").alias("high"), "_doc", "size"))
+    dealt = sets.join(tasks.hint("shuffle_hash"), ["_doc", "size"])
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

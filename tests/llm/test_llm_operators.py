@@ -67,7 +67,7 @@ def test_repeats_equal_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
-def test_similar_groups_equal_brute_force(docs, empty):
+def test_similar_groups_equal_brute_force(docs, empty, monkeypatch):
     sets = {}
     for k, text in enumerate(_texts()):
         words = WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
@@ -78,8 +78,10 @@ def test_similar_groups_equal_brute_force(docs, empty):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs).collect()}
-    assert got == {k: (len(s), group[k]) for k, s in sets.items()}
+    for most in (jaccard.BLOCK_DOCS, 2):  # with 2, groups are split by size and into parts
+        monkeypatch.setattr(jaccard, "BLOCK_DOCS", most)
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs).collect()}
+        assert got == {k: (len(s), group[k]) for k, s in sets.items()}
     assert jaccard.similar_groups(empty).count() == 0
 
 
