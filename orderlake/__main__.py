@@ -18,7 +18,7 @@ from orderlake import jobs
 from orderlake.session import build_session
 
 # Jobs that need a folder of their own to store tables in.
-_STORING = {"gold_refresh", "csv_landing_roundtrip"}
+_STORING = {"gold_refresh", "csv_landing_roundtrip", "named_tables_audit"}
 
 
 def report_names() -> list[str]:
@@ -35,11 +35,14 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--out")
     rep.add_argument("--root", help="folder for jobs that store tables")
     rep.add_argument("--as-of", type=dt.date.fromisoformat)
+    rep.add_argument("--gold", help="folder of stored gold tables that reports over the fact read")
     pipe = sub.add_parser("pipeline", help="one incremental run of the bronze/silver/gold chain")
     pipe.add_argument("--root", required=True)
     pipe.add_argument("--hot-users", type=int, nargs="*", default=[])
     pipe.add_argument("--hot-products", type=int, nargs="*", default=[])
     pipe.add_argument("--gold-refresh", choices=["full", "merge"], default="full")
+    pipe.add_argument("--csv-folder", nargs="*", default=[], metavar="FEED=DIR",
+                      help="where a feed's CSV files arrive, such as orders=/landing/orders")
     sub.add_parser("list", help="list the reports")
     args = parser.parse_args(argv)
 
@@ -54,7 +57,8 @@ def main(argv: list[str] | None = None) -> None:
         from orderlake.streaming.pipeline import IncrementalPipeline
 
         stats = IncrementalPipeline(spark, args.root, args.hot_users, args.hot_products,
-                                    gold_refresh=args.gold_refresh).run()
+                                    gold_refresh=args.gold_refresh,
+                                    csv_folders=dict(f.split("=", 1) for f in args.csv_folder)).run()
         for stream, rows in sorted(stats.items()):
             print(f"{stream}\t{rows}")
         return
@@ -67,6 +71,8 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["root"] = args.root
     if args.as_of is not None and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of
+    if args.gold is not None and "gold" in inspect.signature(fn).parameters:
+        kwargs["gold"] = args.gold
     df = fn(spark, args.folder, **kwargs)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -2,16 +2,19 @@
 
 Every job takes ``(spark, folder)`` where ``folder`` holds the tables as
 ``<name>.parquet``; the result is a lazy DataFrame the caller writes or collects.
+Reports over the order fact also take ``gold``, a folder of stored gold tables to
+read instead of computing them from the feeds.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans import approx, lineage, profiles, reports, sales
+from orderlake.plans import approx, catalog, lineage, profiles, reports, sales
 from orderlake.plans.gold import read_gold, write_gold
 from orderlake.plans.model import OrderModel
 from orderlake.sources.feeds import read_feeds, read_table
@@ -22,13 +25,23 @@ def _model(spark: SparkSession, folder: str) -> OrderModel:
     return OrderModel.from_folder(spark, folder)
 
 
+def _star(spark: SparkSession, folder: str, gold: str | None) -> tuple[DataFrame, DataFrame]:
+    """Fact and product dimension: the tables stored under ``gold``, or computed from the feeds."""
+    if gold is not None:
+        return tuple(read_gold(spark, f"{gold.rstrip('/')}/{t}", t) for t in ("fact_daily_order", "dim_product"))
+    m = _model(spark, folder)
+    return m.fact_daily_order, m.dim_product
+
+
 def _loaded(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     feeds = read_feeds(spark, folder)
     return {FEED_TABLES[f]: df for f, df in feeds.items()}
 
 
-def _with_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {**_loaded(spark, folder), "feed_lines": read_table(spark, folder, "feed_lines")}
+def _as_stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The loaded tables with the columns and types their files have, expected or not."""
+    return {t: spark.read.option("mergeSchema", "true").parquet(f"{folder.rstrip('/')}/{t}.parquet")
+            for t in [*FEED_TABLES.values(), "feed_lines"]}
 
 
 # Silver and gold tables.
@@ -68,63 +81,57 @@ def fact_daily_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Best-seller reports.
-def monthly_product_quantity(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_product_quantity(spark: SparkSession, folder: str, gold: str | None = None) -> DataFrame:
     """Quantity per calendar month and product name over the whole fact."""
-    m = _model(spark, folder)
-    return reports.monthly_product_quantity(m.fact_daily_order, m.dim_product)
+    return reports.monthly_product_quantity(*_star(spark, folder, gold))
 
 
-def best_seller_of_month(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+def best_seller_of_month(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                         gold: str | None = None) -> DataFrame:
     """The month's best-selling product name (one row, none for an empty month)."""
-    m = _model(spark, folder)
-    return reports.best_seller_of_month(m.fact_daily_order, m.dim_product, as_of)
+    return reports.best_seller_of_month(*_star(spark, folder, gold), as_of)
 
 
 def best_sellers_of_month_with_ties(spark: SparkSession, folder: str,
-                                    as_of: dt.date | None = None) -> DataFrame:
+                                    as_of: dt.date | None = None, gold: str | None = None) -> DataFrame:
     """Every product name tied for the month's largest quantity."""
-    m = _model(spark, folder)
-    return reports.best_sellers_of_month_with_ties(m.fact_daily_order, m.dim_product, as_of)
+    return reports.best_sellers_of_month_with_ties(*_star(spark, folder, gold), as_of)
 
 
-def best_sellers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def best_sellers_by_month(spark: SparkSession, folder: str, gold: str | None = None) -> DataFrame:
     """For every month, the product names tied for the largest quantity."""
-    m = _model(spark, folder)
-    return reports.best_sellers_by_month(m.fact_daily_order, m.dim_product)
+    return reports.best_sellers_by_month(*_star(spark, folder, gold))
 
 
-def product_rank_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def product_rank_by_month(spark: SparkSession, folder: str, gold: str | None = None) -> DataFrame:
     """Dense rank of every product name by quantity within its month."""
-    m = _model(spark, folder)
-    return reports.product_rank_by_month(m.fact_daily_order, m.dim_product)
+    return reports.product_rank_by_month(*_star(spark, folder, gold))
 
 
-def product_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+def product_month_over_month(spark: SparkSession, folder: str, gold: str | None = None) -> DataFrame:
     """Quantity per name and month next to the previous calendar month's."""
-    m = _model(spark, folder)
-    return reports.product_month_over_month(m.fact_daily_order, m.dim_product)
+    return reports.product_month_over_month(*_star(spark, folder, gold))
 
 
 # Sales reports.
-def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+def daily_sales(spark: SparkSession, folder: str, gold: str | None = None) -> DataFrame:
     """Orders, item lines, quantity and amount per order date."""
-    return sales.daily_sales(_model(spark, folder).fact_daily_order)
+    return sales.daily_sales(_star(spark, folder, gold)[0])
 
 
-def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_category_revenue(spark: SparkSession, folder: str, gold: str | None = None) -> DataFrame:
     """Quantity and amount per month and product category."""
-    m = _model(spark, folder)
-    return sales.monthly_category_revenue(m.fact_daily_order, m.dim_product)
+    return sales.monthly_category_revenue(*_star(spark, folder, gold))
 
 
-def user_spend(spark: SparkSession, folder: str) -> DataFrame:
+def user_spend(spark: SparkSession, folder: str, gold: str | None = None) -> DataFrame:
     """Lifetime orders, quantity, amount and first and last order date per buyer."""
-    return sales.user_spend(_model(spark, folder).fact_daily_order)
+    return sales.user_spend(_star(spark, folder, gold)[0])
 
 
-def top_users_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def top_users_by_month(spark: SparkSession, folder: str, gold: str | None = None) -> DataFrame:
     """The ten biggest buyers by amount in each month."""
-    return sales.top_users_by_month(_model(spark, folder).fact_daily_order)
+    return sales.top_users_by_month(_star(spark, folder, gold)[0])
 
 
 def order_status_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,9 +139,14 @@ def order_status_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return sales.order_status_mix_by_month(_model(spark, folder).cleaned_order)
 
 
-def running_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def order_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders standing in each status at the end of every day."""
+    return sales.order_backlog_by_day(read_feeds(spark, folder)["orders"])
+
+
+def running_revenue_by_day(spark: SparkSession, folder: str, gold: str | None = None) -> DataFrame:
     """Daily amount and month-to-date running amount."""
-    return sales.running_revenue_by_day(_model(spark, folder).fact_daily_order)
+    return sales.running_revenue_by_day(_star(spark, folder, gold)[0])
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,15 +155,15 @@ def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return sales.basket_size_distribution(m.order_buyers, m.item_lines)
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, folder: str, gold: str | None = None) -> DataFrame:
     """Buyers by first order month and how many buy in each later month."""
-    return sales.cohort_retention(_model(spark, folder).fact_daily_order)
+    return sales.cohort_retention(_star(spark, folder, gold)[0])
 
 
 def co_purchased_pairs(spark: SparkSession, folder: str, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders."""
     m = _model(spark, folder)
-    return sales.co_purchased_pairs(m.item_lines, min_orders, m.settings, m.items)
+    return sales.co_purchased_pairs(m.item_lines, min_orders)
 
 
 # Lineage reports.
@@ -195,12 +207,12 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 # Data-quality profiles.
 def table_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, column names, positions and types of the loaded tables."""
-    return profiles.table_audit(_with_lines(spark, folder))
+    return profiles.table_audit(_as_stored(spark, folder))
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Null counts and shares of every column of the loaded tables."""
-    return profiles.column_null_profile(_with_lines(spark, folder))
+    return profiles.column_null_profile(_as_stored(spark, folder))
 
 
 def key_repeat_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,6 +295,13 @@ def gold_refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
     return out
 
 
+def named_tables_audit(spark: SparkSession, folder: str, root: str, prefix: str = "orderlake",
+                       names: Sequence[str] | None = None) -> DataFrame:
+    """Store bronze, silver and gold as named tables, then audit them (or ``names``) as stored."""
+    stored = catalog.save_named_tables(spark, _model(spark, folder), root, prefix)
+    return catalog.audit_named_tables(spark, stored if names is None else names)
+
+
 def csv_landing_roundtrip(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Export order lines as dated CSV folders, then read every folder back.
 

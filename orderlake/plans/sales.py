@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_start, months_between_starts, utc_date
-from orderlake.operators.joins import JoinSettings, heavy_keys, salted_join
 from orderlake.plans.sql import over_silver
+from orderlake.schemas import ARRIVAL_ORDER
 
 
 def daily_sales(fact: DataFrame) -> DataFrame:
@@ -106,32 +106,57 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
                     "users", "cohort_size"))
 
 
-def co_purchased_pairs(cleaned_order_item: DataFrame, min_orders: int = 20,
-                       settings: JoinSettings = JoinSettings(),
-                       line_feed: DataFrame | None = None) -> DataFrame:
+def co_purchased_pairs(cleaned_order_item: DataFrame, min_orders: int = 20, part_products: int = 1000) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
     A product in fewer than ``min_orders`` orders cannot be part of a qualifying
     pair, so baskets are first reduced to frequent products (exact pruning);
     only then are the pairs inside each basket counted, and pair counts are
-    combined on the map side.  Baskets with very many products are salted in
-    the basket self-join, so their pairs are produced by several tasks; they
-    are found by counting lines per order in ``line_feed`` (the raw line feed,
-    an upper bound of basket sizes that costs one column scan) when given.
+    combined on the map side.  A basket of more than ``part_products`` products
+    is dealt into parts of about that size, and each part meets the whole basket
+    in a join group of its own.
     """
     baskets = cleaned_order_item.select("order_id", "product_id").distinct()
     frequent = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_orders).select("product_id"))
     kept = baskets.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    big_baskets = heavy_keys(kept if line_feed is None else line_feed, "order_id", settings.hot_key_rows)
-    pairs = (salted_join(a, b, "order_id", big_baskets, settings.salt_buckets, [F.col("product_a")])
-             .where(F.col("product_a") < F.col("product_b")))
+    large = (baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > part_products)
+             .select("order_id", F.ceil(F.col("n") / part_products).alias("_parts")))
+    dealt = kept.join(large, "order_id", "left").withColumn("_parts", F.coalesce("_parts", F.lit(1).cast("bigint")))
+    a = dealt.select("order_id", F.pmod(F.xxhash64("product_id"), "_parts").alias("_part"),
+                     F.col("product_id").alias("product_a"))
+    b = dealt.select("order_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)).alias("_part"),
+                     F.col("product_id").alias("product_b"))
+    pairs = a.join(b, ["order_id", "_part"]).where(F.col("product_a") < F.col("product_b"))
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders))
 
 
+def order_backlog_by_day(orders: DataFrame) -> DataFrame:
+    """Orders standing in each status at the end of every UTC day.
+
+    An order has the status of its newest row up to then.  Each order is reduced
+    to its last row per day, which moves it from one status to another; the
+    moves are summed per day and status, and only these few sums are carried
+    forward over the days.
+    """
+    newest = F.struct("updated_at", *ARRIVAL_ORDER)
+    days = (orders.where(F.col("order_id").isNotNull() & F.col("updated_at").isNotNull())
+            .groupBy("order_id", utc_date("updated_at").alias("day"))
+            .agg(F.max_by(F.struct(F.lower(F.trim("status")).alias("status")), newest).alias("now")))
+    before = F.lag("now").over(Window.partitionBy("order_id").orderBy("day"))
+    moves = days.withColumn("before", before).select("day", F.explode(F.array(
+        F.struct(F.col("now.status").alias("status"), F.lit(1).alias("n")),
+        F.struct(F.col("before.status").alias("status"), F.when(F.col("before").isNotNull(), -1).otherwise(0).alias("n")))).alias("m"))
+    changes = moves.groupBy("day", "m.status").agg(F.sum("m.n").alias("n"))
+    in_status = Window.partitionBy("status").orderBy("day")
+    held = changes.select("day", "status", F.sum("n").over(in_status).alias("orders"),
+                          F.lead("day").over(in_status).alias("until"))
+    last_day = changes.agg(F.max("day")).scalar()
+    return (held.where(F.col("orders") > 0)
+            .select(F.explode(F.sequence("day", F.coalesce(F.date_sub("until", 1), last_day))).alias("day"), "status", "orders"))
+
+
 DAILY_SALES_SQL = over_silver(
     "SELECT order_date, COUNT(DISTINCT order_id) AS orders, CAST(SUM(number_of_orders) AS BIGINT) AS lines, "
     "CAST(SUM(total_quantity) AS BIGINT) AS total_quantity, ROUND(SUM(total_orders_amount), 2) AS total_amount "
@@ -187,3 +212,17 @@ def co_purchased_pairs_sql(min_orders: int = 20) -> str:
 
 
 CO_PURCHASED_PAIRS_SQL = co_purchased_pairs_sql()
+ORDER_BACKLOG_BY_DAY_SQL = """
+WITH rows AS (
+    SELECT *, CAST(timezone('UTC', updated_at) AS DATE) AS day
+    FROM order_feed WHERE order_id IS NOT NULL AND updated_at IS NOT NULL),
+last_of_day AS (
+    SELECT order_id, day, lower(trim(status)) AS status FROM rows
+    QUALIFY row_number() OVER (PARTITION BY order_id, day
+        ORDER BY updated_at DESC, landed_at DESC, source_file DESC, line_no DESC) = 1),
+held AS (SELECT *, lead(day) OVER (PARTITION BY order_id ORDER BY day) AS until FROM last_of_day),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM rows)
+SELECT d.day, h.status, COUNT(*) AS orders
+FROM days d JOIN held h ON h.day <= d.day AND (h.until IS NULL OR d.day < h.until)
+GROUP BY d.day, h.status
+"""

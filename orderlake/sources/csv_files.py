@@ -7,11 +7,14 @@ and carry their zone, and an empty string stays distinct from null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.schemas import feed_names, feed_schema
+from orderlake.schemas import FEED_COLUMNS, feed_names, feed_schema
+from orderlake.sources.lines import parse_value
 
 CSV_OPTIONS = {
     "header": "true",
@@ -24,13 +27,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "multiLine": "true",
 }
-# On reading, an unquoted empty field is null and a quoted "" is the empty
-# string: the reader's null marker is set to a character that never appears, so
-# only unquoted empty fields (which the reader turns into that marker) map to null.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 
 
-def data_day(source_file) -> F.Column:
+def data_day(source_file) -> Column:
     """The yyyyMMdd day in a landed file's name."""
     return F.try_to_timestamp(F.regexp_extract(source_file, r"_(\d{8})", 1), F.lit("yyyyMMdd")).cast("date")
 
@@ -51,19 +50,37 @@ def read_dated_csv(spark: SparkSession, root: str, feed: str, day_column: str =
     """Read dated CSV folders back with the feed's fixed schema plus the day."""
     schema = T.StructType(feed_schema(feed, with_origin=False).fields
                           + [T.StructField(day_column, T.DateType(), True)])
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(root)
+    # The reader puts its null marker in place of unquoted empty fields only, so
+    # with a marker made up for this read a quoted "" stays the empty string.
+    return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue=uuid.uuid4().hex).csv(root)
+
+
+def _landing_time() -> Column:
+    """The time in a ``landed_at=yyyyMMddTHHmmss.SSSSSS`` folder of a file's path, else its modification time."""
+    stamp = F.regexp_extract(F.col("_metadata.file_path"), r"/landed_at=([0-9]{8}T[0-9]{6}\.[0-9]{6})/", 1)
+    return F.coalesce(F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmss.SSSSSS")),
+                      F.col("_metadata.file_modification_time"))
+
+
+def _value(name: str, type_name: str) -> Column:
+    """A field's typed value, read as in raw lines; times may also carry a zone."""
+    value = parse_value(F.col(name), type_name)
+    if type_name == "timestamp":
+        value = F.coalesce(value, F.try_to_timestamp(F.col(name), F.lit(CSV_OPTIONS["timestampFormat"])))
+    return value.alias(name)
 
 
 def csv_feed_stream(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Stream newly landed CSV files of a feed with its fixed schema.
+    """Stream newly landed CSV files of a feed, at any depth below ``folder``.
 
     Each file is read once (the file source keeps a log of seen files in the
-    checkpoint); source_file and landed_at come from the file's metadata.
-    Plain CSV files carry no line numbers, so line_no is null here; landing as
-    line records keeps them.
+    checkpoint).  Fields bind by position; empty and unparsable ones are null.
+    line_no is null here: a stream cannot count rows within a file, so
+    ``orderlake.streaming.io.land_files`` numbers them as it stores each batch.
     """
-    rows = (spark.readStream.schema(feed_schema(feed, with_origin=False)).options(**CSV_READ_OPTIONS)
+    texts = T.StructType([T.StructField(n, T.StringType()) for n in feed_names(feed)])
+    rows = (spark.readStream.schema(texts).options(**CSV_OPTIONS)
             .option("recursiveFileLookup", "true").csv(folder))
-    return rows.select(*feed_names(feed), F.col("_metadata.file_path").alias("source_file"),
-                       F.lit(None).cast("int").alias("line_no"),
-                       F.col("_metadata.file_modification_time").alias("landed_at"))
+    return rows.select(*[_value(n, t) for n, t in FEED_COLUMNS[feed]],
+                       F.col("_metadata.file_path").alias("source_file"),
+                       F.lit(None).cast("int").alias("line_no"), _landing_time().alias("landed_at"))

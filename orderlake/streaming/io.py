@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,6 +38,24 @@ def start_append(df: DataFrame, path: str, checkpoint: str, name: str) -> Stream
             .outputMode("append").trigger(availableNow=True).start())
 
 
+def land_files(rows: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
+    """Store a stream of CSV file rows under ``path``, numbered in file order.
+
+    Files whose values may hold line breaks are never split, so one task reads a
+    file from top to bottom and its running row number orders the file's rows
+    (it is not the physical line number).  Micro-batch ``n`` writes
+    ``<path>/files-n`` and replaces it if it is replayed.
+    """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("line_no", (row_in_task + 2).cast("int"))  # line 1 is the header
+         .write.mode("overwrite").parquet(f"{path}/files-{batch_id}"))
+
+    return (rows.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
+
+
 def rows_read(query: StreamingQuery) -> int:
     """Input rows the (finished) query processed in this run."""
     return int(sum(p.get("numInputRows", 0) for p in (query.recentProgress or [])))

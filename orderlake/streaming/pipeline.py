@@ -8,7 +8,7 @@ so a run that stops part-way resumes where it stopped.
 
 Folder layout under ``root`` (a folder on shared storage):
 
-* ``landing/rows/<feed>``  typed feed rows as Parquet files (with origin columns)
+* ``landing/rows/<feed>``  typed feed rows as Parquet files (with origin columns), at any depth
 * ``landing/lines``        raw CSV line records as Parquet files
 * ``bronze/<table>``, ``silver/<table>``, ``gold/<table>``  Parquet tables
 * ``_checkpoints/<stream>``  streaming state and offsets
@@ -16,7 +16,7 @@ Folder layout under ``root`` (a folder on shared storage):
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from orderlake.plans import gold, silver
 from orderlake.plans.gold import read_gold, write_gold
 from orderlake.schemas import FEED_TABLES, feed_schema, line_schema
+from orderlake.sources.csv_files import csv_feed_stream
 from orderlake.sources.lines import parse_feed_lines
 from orderlake.streaming.dedup import first_versions
-from orderlake.streaming.io import ensure_folder, finish, start_append, stored_table
+from orderlake.streaming.io import ensure_folder, finish, land_files, start_append, stored_table
 from orderlake.streaming.joins import kept_hot_keys, salted_stream_join
 
 
@@ -65,14 +66,18 @@ class IncrementalPipeline:
     hot_users / hot_products: keys known to be heavy (from the skew profile);
     the two silver joins salt them over ``salt_buckets`` sub-keys.  A join keeps
     the keys of its first run; later runs of the same folder ignore other values.
+    csv_folders: for any feed, the (existing) folder where its CSV files arrive;
+    every run first takes the files that are new there.
     """
 
     def __init__(self, spark: SparkSession, root: str, hot_users: Sequence[int] = (),
-                 hot_products: Sequence[int] = (), salt_buckets: int = 8, gold_refresh: str = "full"):
+                 hot_products: Sequence[int] = (), salt_buckets: int = 8, gold_refresh: str = "full",
+                 csv_folders: Mapping[str, str] | None = None):
         if gold_refresh not in ("full", "merge"):
             raise ValueError("gold_refresh must be 'full' or 'merge'")
         self.spark, self.layout = spark, Layout(root.rstrip("/"))
         self.gold_refresh = gold_refresh
+        self.csv_folders = dict(csv_folders or {})
         self.hot_users, self.hot_products, self.salt_buckets = hot_users, hot_products, salt_buckets
         # Rows each stream held in its state store after its last micro-batch.
         self.state_rows: dict[str, int | None] = {}
@@ -91,7 +96,8 @@ class IncrementalPipeline:
 
     def landed(self, feed: str) -> DataFrame:
         """New feed rows: typed landings plus parsed raw lines of that feed."""
-        rows = self._stream(self.layout.landing_rows(feed), feed_schema(feed))
+        rows = (self.spark.readStream.schema(feed_schema(feed)).option("recursiveFileLookup", "true")
+                .parquet(self.layout.landing_rows(feed)))
         lines = parse_feed_lines(self._stream(self.layout.landing_lines, line_schema()), feed)
         return rows.unionByName(lines)
 
@@ -102,8 +108,13 @@ class IncrementalPipeline:
     def run_bronze(self) -> dict[str, int]:
         """Append newly landed rows of every feed to its bronze table."""
         l = self.layout
-        return finish([start_append(self.landed(f), l.bronze(f), l.checkpoint(f"bronze_{f}"),
-                                    f"bronze_{f}") for f in FEED_TABLES])
+        # Finished before bronze starts, so bronze never sees a batch of files that is replaced.
+        stats = finish([land_files(csv_feed_stream(self.spark, folder, f), l.landing_rows(f),
+                                   l.checkpoint(f"files_{f}"), f"files_{f}")
+                        for f, folder in self.csv_folders.items()])
+        stats.update(finish([start_append(self.landed(f), l.bronze(f), l.checkpoint(f"bronze_{f}"),
+                                          f"bronze_{f}") for f in FEED_TABLES]))
+        return stats
 
     def _bronze(self, feed: str) -> DataFrame:
         return self._stream(self.layout.bronze(feed), feed_schema(feed))

@@ -28,6 +28,7 @@ CASES = {
     "user_spend": sales.USER_SPEND_SQL,
     "top_users_by_month": sales.TOP_USERS_BY_MONTH_SQL,
     "order_status_mix_by_month": sales.ORDER_STATUS_MIX_BY_MONTH_SQL,
+    "order_backlog_by_day": sales.ORDER_BACKLOG_BY_DAY_SQL,
     "running_revenue_by_day": sales.RUNNING_REVENUE_BY_DAY_SQL,
     "basket_size_distribution": sales.BASKET_SIZE_DISTRIBUTION_SQL,
     "cohort_retention": sales.COHORT_RETENTION_SQL,

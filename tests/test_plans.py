@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake import jobs
 from orderlake.plans import reports
-from orderlake.plans.gold import read_gold, write_gold
+from orderlake.plans.gold import write_gold
 from orderlake.plans.model import OrderModel
 from orderlake.session import new_workspace
 
@@ -50,10 +50,12 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_month_filter_prunes_stored_fact_partitions(spark, data_root):
     m = OrderModel.from_folder(spark, f"{data_root}/sf0.001")
     root = new_workspace(spark, "plans")
-    write_gold(m.fact_daily_order, f"{root}/fact", "fact_daily_order")
-    stored = read_gold(spark, f"{root}/fact", "fact_daily_order")
-    best = reports.best_seller_of_month(stored, m.dim_product, dt.date(2026, 1, 15))
+    write_gold(m.fact_daily_order, f"{root}/fact_daily_order", "fact_daily_order")
+    write_gold(m.dim_product, f"{root}/dim_product", "dim_product")
+    best = jobs.best_seller_of_month(spark, f"{data_root}/sf0.001", dt.date(2026, 1, 15), gold=root)
+    assert best.collect() == reports.best_seller_of_month(m.fact_daily_order, m.dim_product, dt.date(2026, 1, 15)).collect()
     text = _formatted(best)
+    assert "order_feed" not in text
     assert "PartitionFilters: [isnotnull(order_date" in text and "2026-01-01" in text, text
     assert "TakeOrderedAndProject" in text
 
@@ -77,12 +79,11 @@ def test_heavy_keys_take_the_salted_join(spark, data_root):
     assert salted.orders.where(F.col("user_id") == 1000).count() > 50
 
 
-def test_big_baskets_are_salted_without_changing_pairs(spark, data_root):
-    from orderlake.operators.joins import JoinSettings
+def test_big_baskets_are_split_without_changing_pairs(spark, data_root):
     from orderlake.plans.sales import co_purchased_pairs
 
     m = OrderModel.from_folder(spark, f"{data_root}/sf0.001")
     plain = co_purchased_pairs(m.cleaned_order_item, 3).collect()
-    salted = co_purchased_pairs(m.cleaned_order_item, 3, JoinSettings(hot_key_rows=2, salt_buckets=5)).collect()
+    split = co_purchased_pairs(m.cleaned_order_item, 3, part_products=2).collect()
     assert len(plain) > 0
-    assert sorted(map(tuple, plain)) == sorted(map(tuple, salted))
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, split))

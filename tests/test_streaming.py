@@ -234,3 +234,32 @@ def test_an_idle_run_finishes_gold_after_a_stop(spark):
             p.run_gold = finish_gold
         p.run()
     assert p.gold_table("fact_daily_order").count() == 2
+
+
+def test_csv_folders_reach_the_fact(spark, tmp_path):
+    folders = {feed: f"{tmp_path}/{feed}" for feed in golden.feeds(spark, (1,))}
+    p = IncrementalPipeline(spark, new_workspace(spark, "csv"), csv_folders=folders)
+    for after, stamp in ((1, "20251205T010000.000000"), (2, "20251206T010000.000000")):
+        for feed, df in golden.feeds(spark, (after,)).items():
+            # The first field is empty where a row has no id.
+            (df.drop("source_file", "line_no", "landed_at").coalesce(1).write.option("header", "true")
+             .csv(f"{folders[feed]}/landed_at={stamp}"))
+        p.run()
+        assert norm(p.gold_table("fact_daily_order").collect()) == norm(golden.FACT[after])
+    assert not any(p.run().values())
+    landed = spark.read.parquet(p.layout.bronze("users"))
+    assert {r.landed_at.day for r in landed.collect()} == {5, 6}
+
+
+def test_csv_rows_keep_their_order_and_line_breaks(spark, tmp_path):
+    # Made-up rows: a name with a line break and quotes, an empty first field, a short row and an overflow.
+    (tmp_path / "products").mkdir()
+    lines = ["product_id,name,category,price,last_modified", '1,"two\r\nlines, ""quoted""",Home,2.5,2026-01-01',
+             ",no id,Home,1.0,2026-01-01", "2,short", "3,big,Home,1e400,not a day"] + [f"7,v{i},Home,1.0,2026-01-01" for i in range(500)]
+    (tmp_path / "products" / "a.csv").write_bytes("\r\n".join(lines).encode())
+    p = IncrementalPipeline(spark, new_workspace(spark, "csv_rows"), csv_folders={"products": f"{tmp_path}/products"})
+    p.run_bronze()
+    rows = spark.read.parquet(p.layout.bronze("products")).orderBy("line_no").collect()
+    assert [(r.product_id, r.name and r.name.replace("\r", ""), r.price) for r in rows[:4]] == [
+        (1, 'two\nlines, "quoted"', 2.5), (None, "no id", 1.0), (2, "short", None), (3, "big", None)]
+    assert [r.name for r in rows[4:]] == [f"v{i}" for i in range(500)]
