@@ -144,7 +144,7 @@ def identify(docs: DataFrame, model: Languages) -> DataFrame:
     """``docs`` with lang_pred and lang_score, which replace columns of these names.
 
     lang_pred is the language with the largest share of the text (ties: the first by name) and
-    lang_score that share; ``und`` and 0 if the text is null or has no letter.
+    lang_score that share; ``und`` and 0 if the text is null or has no letter, or the model no language.
     """
     source = docs.drop("lang_pred", "lang_score").withColumn("_letter", has_letter(F.col("text")))
     names = pa.array([*model.names, "und"])

@@ -221,6 +221,14 @@ def test_grades_of_held_out_texts(spark):
     assert np.mean([sum(t > 0.5 for t in r.tail) == r.grade for r in got]) > 0.9
 
 
+def test_texts_stay_when_no_row_has_a_language(spark):
+    import corpus_pipeline
+
+    rows = [(1, "some words", None), (2, "123 !?", None), (3, None, None), (4, "été", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_pipeline_stages_keep_columns_and_distinct_documents(spark, tmp_path):
     import corpus_pipeline
 
