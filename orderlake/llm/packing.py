@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from orderlake.llm.words import text_bytes
@@ -33,6 +34,7 @@ _KIND[[0x20, *range(0x09, 0x0E)]] = 3
 _CUT = np.zeros(16, dtype=bool)  # by 4 * kind before + kind after
 _CUT[[4 * 3 + 0, 4 * 3 + 1, 4 * 3 + 2, 4 * 1 + 2, 4 * 2 + 1]] = True
 _JOINED = 200  # words encoded in one call
+_WHITE = " \t\n\v\f\r"  # str.rstrip() alone also strips U+001C to U+001F, which have ids
 
 
 class PieceTokenizer:
@@ -40,7 +42,8 @@ class PieceTokenizer:
 
     Texts are cut after white space and between an ASCII letter and an ASCII mark other than
     the apostrophe.  A tokenizer that drops white space and never joins letters and marks
-    gives the same ids for the pieces as for the whole text.
+    gives the same ids for the pieces as for the whole text.  Texts that hold an added token,
+    such as an end-of-text mark, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -48,7 +51,7 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         model = json.loads(self.tokenizer.to_str())["model"]
         suffix = model.get("end_of_word_suffix")
         self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, dtype=bool)
@@ -74,10 +77,10 @@ class PieceTokenizer:
         return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode(words)
 
     def _learn(self, pieces: list[str]) -> None:
-        words = [p for p in pieces if p.rstrip().isalpha()]
+        words = [p for p in pieces if p.rstrip(_WHITE).isalpha()]
         if words:
-            self._keep(words, *self._encode_words([w.rstrip() for w in words]))
-        rest = [p for p in pieces if not p.rstrip().isalpha()]
+            self._keep(words, *self._encode_words([w.rstrip(_WHITE) for w in words]))
+        rest = [p for p in pieces if not p.rstrip(_WHITE).isalpha()]
         if rest:
             self._keep(rest, *self._encode(rest))
 
@@ -96,6 +99,20 @@ class PieceTokenizer:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column, and where each row's ids start."""
+        whole = np.zeros(len(column), dtype=bool)
+        for token in self.added:
+            whole |= pc.match_substring(column, token).fill_null(False).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encode_pieces(column)
+        ids, first = self._encode_pieces(pc.if_else(pa.array(whole), "", column))
+        new = [self._encode([text.as_py()])[0] for text in column.filter(pa.array(whole))]
+        size = np.diff(first)
+        size[whole] = [len(n) for n in new]
+        ids = np.insert(ids, np.repeat(first[:-1][whole], size[whole]), np.concatenate(new))
+        return ids, np.concatenate([[0], np.cumsum(size)])
+
+    def _encode_pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts without added tokens."""
         raw, rows = text_bytes(column)
         if not len(raw):
             return np.zeros(0, np.uint32), np.zeros(len(rows), np.int64)

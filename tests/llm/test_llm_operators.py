@@ -36,6 +36,8 @@ def _texts() -> list[str | None]:
         copy[draw.randrange(len(copy))] = f"x{k}"
         texts.append(" ".join(copy).upper() if k % 3 == 0 else " ".join(copy))
     texts += [f"{passage}\n{t}" for t in texts[1:20]] + texts[5:9]
+    # Tokenizer marks and control characters inside texts, made up for the test.
+    texts += ["end<|endoftext|>Next <|startoftext|> <|endoftext|>", "abc\x1c def\x1f\nghi", "no<|endoftext|>"]
     return [*texts, None, "", " \n\t ", "one", "one two three", "word " * 3000, f"{passage} {passage}", "\U0001F600 a\u00a0b"]
 
 
