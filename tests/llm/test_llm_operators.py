@@ -108,6 +108,20 @@ def test_peeling_recovers_the_differing_digests():
     assert set(key[sign == 1]) == left - right and set(key[sign == -1]) == right - left
 
 
+def test_half_kept_texts_are_more_alike_than_unrelated_ones():
+    draw = random.Random(6)
+
+    def words(n: int, distinct: int) -> str:
+        some = ["".join(draw.choice("abcdefgh") for _ in range(5)) for _ in range(distinct)]
+        return " ".join(draw.choice(some) for _ in range(n))
+
+    shapes = [(12, 12)] * 30 + [(40, 40)] * 10 + [(2000, 3)] * 10  # the last: one line of few distinct words
+    texts, others = [words(*s) for s in shapes], [words(*s) for s in shapes]
+    halves = [t[: len(t) - len(t) // 2] + o[: len(t) // 2] for t, o in zip(texts, others, strict=True)]
+    own, half, other = (fingerprints.digests(pa.array(x)) for x in (texts, halves, others))
+    assert fingerprints.likeness(own, half).min() > fingerprints.likeness(own, other).max() + 0.1
+
+
 def test_mix_meets_its_targets(docs, empty):
     placed = mixing.streams(docs, mixing.word_count(F.col("text")))
     plan = stored(mixing.targets(mixing.cyclic_weights(mixing.source_sizes(placed))), "plan")
