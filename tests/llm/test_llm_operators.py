@@ -245,6 +245,15 @@ def test_texts_stay_when_no_row_has_a_language(spark):
     assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {1, 4}
 
 
+def test_missing_languages_are_filled_in(spark):
+    import corpus_pipeline
+
+    rows = [(1, "abc bca cab " * 9, "aa"), (2, "xyz zyx yxz " * 9, "bb"), (3, "zyx xyz", None), (4, "cab abc", None), (5, "abc", "bb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+    assert got == {1: "aa", 2: "bb", 3: "bb", 4: "aa", 5: "bb"}
+
+
 def test_pipeline_stages_keep_columns_and_distinct_documents(spark, tmp_path):
     import corpus_pipeline
 
