@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import fingerprints, jaccard, languages, mixing, packing, quality, repeats, search, url_rules, warc
+from orderlake.llm import (
+    fingerprints,
+    jaccard,
+    languages,
+    lexical,
+    mixing,
+    packing,
+    quality,
+    repeats,
+    search,
+    url_rules,
+    warc,
+)
 from orderlake.llm.storage import stored
 from orderlake.session import new_workspace
 
@@ -91,3 +103,8 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     return quality.grade(docs, model).select(
         "doc_id", "expected_grade", (1 - F.get("tail", F.lit(0))).alias("p_toxic"), F.get("tail", F.lit(1)).alias("p_good"),
         (F.get("tail", F.lit(1)) >= 0.5).alias("keep"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the words of every benchmark item."""
+    return lexical.search(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
