@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
+    alignment,
     fingerprints,
     jaccard,
     languages,
@@ -108,3 +109,10 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that best match the words of every benchmark item."""
     return lexical.search(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how common their links are."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return alignment.link_tokens(spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(tokenizers, "byte_bpe_50k.json"),
+                                 os.path.join(tokenizers, "piece_bpe_32k.model"))
