@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -36,7 +36,7 @@ BLOCK = ("doc_id array<long>, n_a array<int>, n_b array<int>, n_groups array<int
 class Side(NamedTuple):
     """A tokenizer: its encoder and the bytes of each token."""
 
-    encode: callable
+    encode: Callable[[list[str]], list[list[int]]]
     tokens: list[bytes]
     size: np.ndarray  # bytes per token
 
@@ -57,7 +57,7 @@ def byte_level(path: str) -> Side:
     for token, i in ranks.items():
         tokens[i] = token
     encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return Side(lambda text: encoding.encode_ordinary(" " + text), tokens, np.array([len(t) for t in tokens]))
+    return Side(lambda texts: [encoding.encode_ordinary(" " + t) for t in texts], tokens, np.array([len(t) for t in tokens]))
 
 
 @lru_cache(maxsize=1)
@@ -70,48 +70,53 @@ def pieces(path: str) -> Side:
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
         tokens.append(bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode())
-    return Side(model.encode, tokens, np.array([len(t) for t in tokens]))
+    return Side(lambda texts: model.encode(texts, num_threads=1), tokens, np.array([len(t) for t in tokens]))
 
 
-def shared(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the common values of two ascending lists without repeats.
+def shared(short: np.ndarray, long: np.ndarray, near: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the common values of two ascending lists without repeats, the first one not longer.
 
-    Every value of the shorter list gallops from its proportional place in the longer one, in steps that
-    double until they pass it, and then halves the range; all values take each step together.
+    Every value of the shorter list gallops through the longer one from the position in ``near``, in steps
+    that double until they pass it, and then halves the range; all values take each step together.
     """
-    if len(short) > len(long):
-        there, here = shared(long, short)
-        return here, there
     if not len(short):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     most = len(long) - 1
-    low = np.arange(len(short)) * len(long) // len(short)
+    low = np.zeros(len(short), np.int64) if near is None else np.clip(near, 0, most)
     high = low.copy()
-    step = 1
-    while True:  # until long[low] <= value <= long[high], or an end of the list is reached
-        down, up = (long[low] > short) & (low > 0), (long[high] < short) & (high < most)
-        if not (down.any() or up.any()):
-            break
+    going, step = np.arange(len(short)), 1
+    while len(going):  # until long[low] <= value <= long[high], or an end of the list is reached
+        down = going[(long[low[going]] > short[going]) & (low[going] > 0)]
+        up = going[(long[high[going]] < short[going]) & (high[going] < most)]
         high[down], low[up] = low[down], high[up]
         low[down] = np.maximum(low[down] - step, 0)
         high[up] = np.minimum(high[up] + step, most)
-        step *= 2
-    while (low < high).any():
-        middle = (low + high) // 2
-        below = long[middle] < short
-        low, high = np.where(below, np.minimum(middle + 1, high), low), np.where(below, high, middle)
+        going, step = np.concatenate([down, up]), step * 2
+    going = np.flatnonzero(low < high)
+    while len(going):
+        middle = (low[going] + high[going]) // 2
+        below = long[middle] < short[going]
+        low[going[below]] = middle[below] + 1
+        high[going[~below]] = middle[~below]
+        going = going[low[going] < high[going]]
     found = long[low] == short
     return np.flatnonzero(found), low[found]
 
 
-def _encode(side: Side, texts: list[str | None]) -> list[np.ndarray]:
+def _cuts(ends_a: np.ndarray, rows_a: np.ndarray, ends_b: np.ndarray, rows_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of both sides that end together; the search starts at the proportional place in the same text."""
+    if len(ends_a) <= len(ends_b):
+        return shared(ends_a, ends_b, np.interp(np.arange(len(ends_a)), rows_a, rows_b).astype(np.int64))
+    there, here = shared(ends_b, ends_a, np.interp(np.arange(len(ends_b)), rows_b, rows_a).astype(np.int64))
+    return here, there
+
+
+def _encode(side: Side, texts: list[str]) -> list[np.ndarray]:
     """Ids of each text; none where the tokens' bytes are not a space and the text."""
     out = []
-    for text in texts:
-        ids = side.encode(text) if text else []
-        if ids and b"".join(map(side.tokens.__getitem__, ids)) != b" " + text.encode():
-            ids = []
-        out.append(np.array(ids, np.int64))
+    for text, ids in zip(texts, side.encode(texts)):
+        same = b"".join(map(side.tokens.__getitem__, ids)) == b" " + text.encode()
+        out.append(np.array(ids if same else [], np.int64))
     return out
 
 
@@ -142,15 +147,15 @@ def _links(a: np.ndarray, group_a: np.ndarray, b: np.ndarray, first_b: np.ndarra
 
 def align(part: pa.RecordBatch, left: Side, right: Side) -> dict:
     """One block: per-document figures, its distinct id pairs, and which pairs each document links how often."""
-    texts = part.column("text").to_pylist()
+    texts = part.column("text").fill_null("").to_pylist()
     of_a, of_b = _encode(left, texts), _encode(right, texts)
     for i, (x, y) in enumerate(zip(of_a, of_b)):
-        if not (len(x) and len(y)):
+        if not (texts[i] and len(x) and len(y)):
             of_a[i] = of_b[i] = x[:0]
     rows_a, rows_b = (np.cumsum([0] + [len(x) for x in side]) for side in (of_a, of_b))
     a, b = np.concatenate(of_a), np.concatenate(of_b)
     # Both sides cover the same bytes, so ends of the block's texts, laid end to end, ascend on both.
-    cut_a, cut_b = shared(np.cumsum(left.size[a]), np.cumsum(right.size[b]))
+    cut_a, cut_b = _cuts(np.cumsum(left.size[a]), rows_a, np.cumsum(right.size[b]), rows_b)
     first_a, first_b = np.append(0, cut_a + 1), np.append(0, cut_b + 1)  # where each group starts
     size_a, size_b = np.diff(first_a), np.diff(first_b)
     group_a, group_b = np.repeat(np.arange(len(cut_a)), size_a), np.repeat(np.arange(len(cut_b)), size_b)
@@ -162,23 +167,16 @@ def align(part: pa.RecordBatch, left: Side, right: Side) -> dict:
     text_rows = (rows_a + rows_b).tolist()
     shas = ["" if i == j else hashlib.sha256("".join(text[i:j].tolist())[:-1].encode()).hexdigest()
             for i, j in zip(text_rows[:-1], text_rows[1:])]
-    # Pairs: first distinct ones with their number per document, then for the whole block.
-    doc_of_a = np.repeat(np.arange(part.num_rows), np.diff(rows_a))
-    docs, pairs, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for at, x, y in _links(a, group_a, b, first_b):
-        pair = x << 32 | y
-        known, place = np.unique(pair, return_inverse=True)
-        key, count = np.unique(doc_of_a[at] * len(known) + place, return_counts=True)
-        docs.append(key // len(known))
-        pairs.append(known[key % len(known)])
-        times.append(count)
-    pair, place = np.unique(np.concatenate(pairs), return_inverse=True)
-    key, where = np.unique(np.concatenate(docs) * max(len(pair), 1) + place, return_inverse=True)
-    times = np.bincount(where, np.concatenate(times), len(key))
-    place = key % max(len(pair), 1)
+    # The distinct pairs of each document with their number, as one whole number each.
+    doc_of_a, span = np.repeat(np.arange(part.num_rows), np.diff(rows_a)), len(left.size) * len(right.size)
+    found = [np.unique(doc_of_a[at] * span + x * len(right.size) + y, return_counts=True) for at, x, y in _links(a, group_a, b, first_b)]
+    key, where = np.unique(np.concatenate([np.zeros(0, np.int64)] + [f[0] for f in found]), return_inverse=True)
+    times = np.bincount(where, np.concatenate([np.zeros(0, np.int64)] + [f[1] for f in found]), len(key))
+    pair, place = np.unique(key % span, return_inverse=True)
+    pair = pair // len(right.size) << 32 | pair % len(right.size)
     return {"doc_id": part.column("doc_id"), "n_a": np.diff(rows_a), "n_b": np.diff(rows_b), "n_groups": np.diff(doc_groups),
             "n_links": np.diff(links), "groups_sha256": shas, "pair": pair, "held": np.bincount(place, minlength=len(pair)),
-            "first": np.searchsorted(key // max(len(pair), 1), np.arange(part.num_rows + 1)), "place": place, "times": times}
+            "first": np.searchsorted(key // span, np.arange(part.num_rows + 1)), "place": place, "times": times}
 
 
 def _one_row(values: dict, schema: pa.Schema) -> pa.RecordBatch:

@@ -20,6 +20,7 @@ from orderlake.llm import (
     search,
     url_rules,
     warc,
+    wrappers,
 )
 from orderlake.llm.storage import stored
 from orderlake.session import new_workspace
@@ -116,3 +117,8 @@ def token_links(spark: SparkSession, folder: str) -> DataFrame:
     tokenizers = os.environ["TOKENIZER_DIR"]
     return alignment.link_tokens(spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(tokenizers, "byte_bpe_50k.json"),
                                  os.path.join(tokenizers, "piece_bpe_32k.model"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without menus, notices, adverts and markup."""
+    return wrappers.extract(spark.read.parquet(f"{folder}/pages.parquet"))

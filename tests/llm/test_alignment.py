@@ -85,8 +85,8 @@ def test_links_in_parts_are_the_same(monkeypatch):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.sets(st.integers(0, 60)), st.sets(st.integers(0, 60)))
-def test_shared_values(a, b):
-    x, y = np.array(sorted(a), np.int64), np.array(sorted(b), np.int64)
-    here, there = alignment.shared(x, y)
+@given(st.sets(st.integers(0, 60)), st.sets(st.integers(0, 60)), st.integers(0, 70))
+def test_shared_values(a, b, guess):
+    x, y = sorted((np.array(sorted(s), np.int64) for s in (a, b)), key=len)
+    here, there = alignment.shared(x, y, np.full(len(x), guess))
     assert x[here].tolist() == y[there].tolist() == sorted(a & b)
