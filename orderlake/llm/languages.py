@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.words import LOWER_ASCII, text_bytes, word_spans
+from orderlake.llm.words import LOWER_ASCII, slices, text_bytes, word_spans
 
 BITS = 16  # log2 of the hashed trigrams counted per language
 STEPS = 8  # rounds of expectation-maximisation
 PENALTY = 4.0  # log likelihood that another language must add, times the log of the words
 PART_ROWS = 500  # rows handled at once
+TEXT_BYTES = 1 << 20  # and their text
 _BLOCK = 1 << 12
 
 _FOLD = LOWER_ASCII.copy()  # ASCII bytes other than letters count as spaces
@@ -60,8 +61,7 @@ def learn(docs: DataFrame) -> Languages:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            for at in range(0, batch.num_rows, PART_ROWS):
-                part = batch.slice(at, PART_ROWS)
+            for part in slices(batch, most=TEXT_BYTES, count=PART_ROWS):
                 code, start, end, first = _trigrams(part.column(1))
                 inside = np.zeros(len(code) + 1, dtype=np.int64)
                 np.add.at(inside, start, 1)
@@ -151,8 +151,7 @@ def identify(docs: DataFrame, model: Languages) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, PART_ROWS):
-                part = batch.slice(at, PART_ROWS)
+            for part in slices(batch, most=TEXT_BYTES, count=PART_ROWS):
                 share = proportions(part.column("text"), model)
                 share = np.column_stack([share, np.zeros(len(share))])
                 best = share.argmax(axis=1)

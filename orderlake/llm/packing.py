@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from orderlake.llm.words import text_bytes
+from orderlake.llm.words import slices, text_bytes
 
 WINDOW = 2048
 MAX_OPEN = 8192  # open sequences that a task holds before it pours them together
@@ -239,8 +239,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, window: int = WI
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in slices(batch, count=1000):
                 ids, first = tokenizer.encode(part.column(1))
                 for k, doc in enumerate(part.column(0).to_pylist()):
                     packer.add(doc, np.append(ids[first[k]: first[k + 1]], np.uint32(end_id)))

@@ -12,16 +12,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.words import LOWER_ASCII, hash_spans, text_bytes, word_spans
+from orderlake.llm.words import LOWER_ASCII, hash_spans, slices, text_bytes, word_spans
 
 BITS = 18  # log2 of the number of weights
 SAMPLE_ROWS = 20_000  # labelled rows that the model is fitted on at most
 EPOCHS = 12
 PRESENT = 0.2
 PART_ROWS = 500
+TEXT_BYTES = 1 << 20
 
 # Shapes: letters, digits and bytes above 127 become one sign each; marks stay as they are.
 _SHAPE = np.arange(256, dtype=np.uint8)
@@ -71,17 +73,6 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (key & np.uint64((1 << BITS) - 1)).astype(np.int64), value, np.searchsorted(row, np.arange(len(column) + 1))
 
 
-def _all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``features`` of many texts, worked out in parts to save memory."""
-    slots, values, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)], [np.zeros(1, np.int64)]
-    for at in range(0, len(texts), PART_ROWS):
-        slot, value, first = features(texts.slice(at, PART_ROWS))
-        slots.append(slot.astype(np.int32))
-        values.append(value.astype(np.float32))
-        sizes.append(np.diff(first))
-    return np.concatenate(slots), np.concatenate(values), np.cumsum(np.concatenate(sizes))
-
-
 def _scores(weights: np.ndarray, slot: np.ndarray, value: np.ndarray, first: np.ndarray) -> np.ndarray:
     total = np.concatenate([[0.0], np.cumsum(weights[slot] * value)])
     return total[first[1:]] - total[first[:-1]]
@@ -91,10 +82,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(texts: pa.Array, grades: np.ndarray, levels: int, seed: int = 0) -> Grades:
-    """Fit by stochastic gradient steps with a rate per weight (Adagrad)."""
-    slot, value, first = _all_features(texts)
-    grades = np.asarray(grades)
+def fit(slot: np.ndarray, value: np.ndarray, first: np.ndarray, grades: np.ndarray, levels: int, seed: int = 0) -> Grades:
+    """Fit to the rows' features by stochastic gradient steps with a rate per weight (Adagrad)."""
     share = np.array([(grades >= k).mean() for k in range(1, levels)]).clip(1e-3, 1 - 1e-3)
     weights, thresholds = np.zeros(1 << BITS), -np.log(share / (1 - share))
     squares, square_t = np.full(1 << BITS, 1e-4), np.full(levels - 1, 1e-4)
@@ -120,24 +109,44 @@ def fit(texts: pa.Array, grades: np.ndarray, levels: int, seed: int = 0) -> Grad
     return Grades(weights.astype(np.float32), thresholds)
 
 
-def learn(labelled: DataFrame, levels: int, sample_rows: int = SAMPLE_ROWS) -> Grades:
-    """Fit on the ``sample_rows`` rows of (doc_id, text, grade) with the smallest hash of their id."""
-    rows = (labelled.where("grade is not null and text is not null")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").select("text", F.col("grade").cast("int").alias("grade"))
-            .limit(sample_rows).toArrow())
-    return fit(rows.column("text").combine_chunks(), rows.column("grade").to_numpy(), levels)
+def learn(docs: DataFrame, labels: DataFrame, levels: int, sample_rows: int = SAMPLE_ROWS) -> Grades | None:
+    """Fit on the documents (doc_id, text) of the ``sample_rows`` labels (doc_id, grade) with the smallest hash of their id.
+
+    The labels are chosen before any text is read, and only features leave the executors.  None without
+    a labelled text.
+    """
+    chosen = (labels.where("grade is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id")
+              .select("doc_id", F.col("grade").cast("int").alias("grade")).limit(sample_rows))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, most=TEXT_BYTES, count=PART_ROWS):
+                slot, value, first = features(part.column("text"))
+                first = pa.array(first, pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("place"), part.column("grade"), pa.ListArray.from_arrays(first, pa.array(slot, pa.int32())),
+                     pa.ListArray.from_arrays(first, pa.array(value, pa.float32()))], ["place", "grade", "slots", "values"])
+
+    rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select(F.xxhash64("doc_id", "text").alias("place"), "grade", "text")
+            .mapInArrow(run, "place long, grade int, slots array<int>, values array<float>").toArrow().sort_by("place").combine_chunks())
+    if not rows.num_rows:
+        return None
+    slots, values = rows.column("slots").combine_chunks(), rows.column("values").combine_chunks()
+    first = np.cumsum(np.append(0, pyarrow.compute.list_value_length(slots).to_numpy()))
+    return fit(slots.flatten().to_numpy(), values.flatten().to_numpy(), first, rows.column("grade").to_numpy(), levels)
 
 
-def grade(docs: DataFrame, model: Grades) -> DataFrame:
+def grade(docs: DataFrame, model: Grades | None) -> DataFrame:
     """doc_id, expected_grade and tail: the probabilities of at least grade 1, 2, ...
 
-    Null and empty texts have grade 0 for certain.
+    Null and empty texts have grade 0 for certain.  Without a model both columns are null.
     """
+    if model is None:
+        return docs.select("doc_id", F.lit(None).cast("double").alias("expected_grade"), F.lit(None).cast("array<double>").alias("tail"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, PART_ROWS):
-                part = batch.slice(at, PART_ROWS)
+            for part in slices(batch, most=TEXT_BYTES, count=PART_ROWS):
                 slot, value, first = features(part.column(1))
                 tail = _sigmoid(_scores(model.weights, slot, value, first)[:, None] - model.thresholds)
                 tail[np.diff(first) == 0] = 0.0

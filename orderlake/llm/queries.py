@@ -97,14 +97,17 @@ def best_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected grade of every document: 0 toxic, 1 poor, 2 good; ``keep`` if good is likelier than not."""
+    """Expected grade of every document: 0 toxic, 1 poor, 2 good; ``keep`` if good is likelier than not.
+
+    Without labels the grades are null and nothing is kept.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    model = quality.learn(docs.join(labels.select("doc_id", rating.alias("grade")), "doc_id"), levels=3)
+    model = quality.learn(docs, labels.select("doc_id", rating.alias("grade")), levels=3)
     return quality.grade(docs, model).select(
         "doc_id", "expected_grade", (1 - F.get("tail", F.lit(0))).alias("p_toxic"), F.get("tail", F.lit(1)).alias("p_good"),
-        (F.get("tail", F.lit(1)) >= 0.5).alias("keep"))
+        F.coalesce(F.get("tail", F.lit(1)) >= 0.5, F.lit(False)).alias("keep"))
 
 
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,15 +37,16 @@ class Pivots(NamedTuple):
 def whole_numbers(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """vec_id and v: floor(scale * x) of every component.
 
-    Vectors that are null or hold null or non-finite components are left out, and so are those of
-    another length than most.
+    Vectors that are null or hold null or non-finite components are left out.  Shorter vectors get zeros
+    at their end, so that a product covers the components that both have.  Rows with the same id and
+    vector count once.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & finite & (F.size("embedding") > 0))
-    length = rows.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-    return rows.where(F.size("embedding") == F.lit(length)).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v"))
+    length = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
+    zeros = F.array_repeat(F.lit(0).cast("long"), F.lit(length) - F.size("embedding"))
+    return rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.concat(whole, zeros).alias("v")).distinct()
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

@@ -142,5 +142,6 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         i = j
 
     part = F.expr(f"offset div {8 * RANGE_BYTES}")
-    return (index.select("archive", "offset", "length").repartition("archive", part)
+    parts = 1 + (index.agg(F.sum("length")).first()[0] or 0) // (2 * RANGE_BYTES)  # tasks follow what is read, not the index
+    return (index.select("archive", "offset", "length").repartition(parts, "archive", part)
             .sortWithinPartitions("archive", "offset").mapInPandas(run, RECORD))

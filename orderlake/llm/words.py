@@ -8,12 +8,11 @@ taken from differences of prefix sums, so the cost does not depend on the run's
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21  # bytes hashed at once; bounds the working memory
+SLICE_BYTES = 1 << 19  # bytes hashed at once; bounds the working memory
 PART_BYTES = 4 << 20  # text handled at once
 _BASE = 0x9E3779B97F4A7C17
 _WORD_BASE = 0xD6E8FEB86659FD97
@@ -31,20 +30,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first 2**bits powers of an odd base and of its inverse, modulo 2**64."""
+_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``count`` powers of an odd base and of its inverse, modulo 2**64.
+
+    One table per base is kept; one for an unusually long text is not.
+    """
+    known = _known_powers.get(base)
+    if known is not None and len(known[0]) >= count:
+        return known
     out = []
     for b in (base, pow(base, -1, 1 << 64)):
-        p = np.full(1 << bits, b, dtype=np.uint64)
+        p = np.full(1 << max(10, count.bit_length()), b, dtype=np.uint64)
         p[0] = 1
         out.append(np.multiply.accumulate(p))
+    if count <= PART_BYTES // 4:
+        _known_powers[base] = (out[0], out[1])
     return out[0], out[1]
 
 
 def _range_hashes(values: np.ndarray, base: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of values[start:end] for each pair; equal ranges have equal hashes anywhere."""
-    up, down = _powers(base, max(10, int(len(values)).bit_length()))
+    up, down = _powers(base, len(values) + 1)
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
@@ -61,12 +70,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (raw[offsets[0]: offsets[-1]], offsets - offsets[0]) if len(column) else (raw[:0], np.zeros(1, np.int64))
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", most: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of up to ``most`` bytes of text; a longer text is a part of its own."""
+def slices(batch: pa.RecordBatch, text: str = "text", most: int = PART_BYTES, count: int = 1 << 31) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of up to ``most`` bytes of text and ``count`` rows; a longer text is a part of its own."""
     rows = text_bytes(batch.column(text))[1]
     i = 0
     while i < batch.num_rows:
         j = max(i + 1, int(np.searchsorted(rows, rows[i] + most, side="right")) - 1)
+        j = min(j, i + count)
         yield batch.slice(i, j - i)
         i = j
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm import fingerprints, jaccard, languages, mixing, packing, quality, repeats, search, url_rules, warc
+from orderlake.llm import fingerprints, jaccard, languages, mixing, packing, quality, queries, repeats, search, url_rules, warc
 from orderlake.llm.storage import stored
 from orderlake.session import new_workspace
 
@@ -196,14 +196,15 @@ def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(5)
     v = draw.normal(size=(400, 8)).round(1)
     v[50:90] = v[50]  # ties
-    rows = [(k, x.tolist()) for k, x in enumerate(v)] + [(900, None), (901, [1.0, None] * 4), (902, [float("nan")] * 8), (903, [1.0])]
+    rows = [(k, x.tolist()) for k, x in enumerate(v)] + [(900, None), (901, [1.0, None] * 4), (902, [float("nan")] * 8), (903, [9.0, 9.0]), (7, v[7].tolist())]
     vectors = search.whole_numbers(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
-    whole = np.floor(1024 * v.astype(np.float32).astype(np.float64)).astype(np.int64)
+    whole = np.floor(1024 * np.vstack([v, [9.0, 9.0] + [0.0] * 6]).astype(np.float32).astype(np.float64)).astype(np.int64)
+    ids = [*range(400), 903]
     want = set()
     for q in range(0, 400, 10):
         score = whole @ whole[q]
-        order = [i for i in np.lexsort((np.arange(400), -score)) if i != q][:10]
-        want |= {(q, n + 1, int(i), int(score[i])) for n, i in enumerate(order)}
+        order = [i for i in np.lexsort((np.arange(401), -score)) if i != q][:10]
+        want |= {(q, n + 1, ids[i], int(score[i])) for n, i in enumerate(order)}
     assert {tuple(r) for r in search.search(vectors, vectors.where("vec_id % 10 = 0")).collect()} == want
     assert search.search(vectors.limit(0), vectors).count() == 0
 
@@ -232,11 +233,18 @@ def test_grades_of_held_out_texts(spark):
     rows = [(k, text(k % 3), k % 3) for k in range(900)]
     labelled = spark.createDataFrame(rows[:600], "doc_id long, text string, grade int")
     held = spark.createDataFrame(rows[600:] + [(-1, None, 0), (-2, "", 0)], "doc_id long, text string, grade int")
-    got = quality.grade(held, quality.learn(labelled, levels=3)).join(held, "doc_id").collect()
+    got = quality.grade(held, quality.learn(labelled, labelled, levels=3)).join(held, "doc_id").collect()
     assert all(r.tail[0] >= r.tail[1] and abs(sum(r.tail) - r.expected_grade) < 1e-9 for r in got)
     assert np.mean([sum(t > 0.5 for t in r.tail) == r.grade for r in got]) > 0.9
 
 
+def test_no_labels_keep_nothing(spark, tmp_path):
+    spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(7, 1, 0), (None, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = queries.document_grades(spark, str(tmp_path)).collect()
+    assert [(r.doc_id, r.expected_grade, r.keep) for r in sorted(rows)] == [(1, None, False), (2, None, False)]
+
+
 def test_texts_stay_when_no_row_has_a_language(spark):
     import corpus_pipeline
 
@@ -259,10 +267,13 @@ def test_pipeline_stages_keep_columns_and_distinct_documents(spark, tmp_path):
 
     rows = [(k, t, "aa", f"s{k % 3}", len(t or "")) for k, t in enumerate(_texts())] + [(None, "no id here", None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for name in ("lang_pred", "lang_score", "n_words", "n_removed", "kept_text", "slot"):  # names that stages use themselves
+        docs = docs.withColumn(name, F.lit("own"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         after = stored(stage(spark, docs, str(tmp_path)), "stage")
         assert after.columns == docs.columns and after.count() > 0
+        assert after.where("concat_ws(' ', lang_pred, lang_score, n_words, n_removed, kept_text, slot) != 'own own own own own own'").count() == 0
         docs = after
     assert docs.where("text = 'no id here'").count() == 1
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
