@@ -18,7 +18,7 @@ from orderlake import jobs
 from orderlake.session import build_session
 
 # Jobs that need a folder of their own to store tables in.
-_STORING = {"gold_refresh", "csv_landing_roundtrip", "named_tables_audit"}
+_STORING = {"gold_refresh", "csv_landing_roundtrip", "named_tables_audit", "fact_changes_by_run", "month_close_restatement"}
 
 
 def report_names() -> list[str]:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans import approx, catalog, lineage, profiles, reports, sales
+from orderlake.plans import approx, catalog, changes, closes, lineage, profiles, reports, sales
 from orderlake.plans.gold import read_gold, write_gold
 from orderlake.plans.model import OrderModel
 from orderlake.sources.feeds import read_feeds, read_table
@@ -302,6 +302,21 @@ def named_tables_audit(spark: SparkSession, folder: str, root: str, prefix: str
     return catalog.audit_named_tables(spark, stored if names is None else names)
 
 
+def fact_changes_by_run(spark: SparkSession, folder: str, root: str, until: dt.date | None = None) -> DataFrame:
+    """Change feed of the order fact: the rows each daily run added or changed, appended to a table under ``root``."""
+    return changes.store_fact_changes(_model(spark, folder), root, until)
+
+
+def month_close_restatement(spark: SparkSession, folder: str, root: str, close_days: int = 2) -> DataFrame:
+    """Sales as gold showed them at each month's close, next to the final figures after late deliveries.
+
+    Gold is stored under ``root`` at every close; later runs keep what is stored there.
+    """
+    versions = closes.GoldVersions(spark, root)
+    closes.store_closes(_model(spark, folder), versions, close_days)
+    return closes.restatement(versions, close_days)
+
+
 def csv_landing_roundtrip(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Export order lines as dated CSV folders, then read every folder back.
 

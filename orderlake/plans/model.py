@@ -6,6 +6,7 @@ from one model shares the same plans (and Spark can reuse their exchanges).
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,11 @@ class OrderModel:
         f = read_feeds(spark, folder)
         return cls(f["users"], f["products"], f["orders"], f["order_items"], settings)
 
+    def landed_before(self, instant: dt.datetime) -> "OrderModel":
+        """The model over the rows that landed before an instant."""
+        return OrderModel(*[f.where(F.col("landed_at") < F.lit(instant)) for f in (self.users, self.products, self.orders, self.items)],
+                          self.settings)
+
     # Row counts of the raw user and product feeds bound the cleaned sides of the
     # two dimension joins; they decide whether a side may be broadcast.  Both are
     # counted in one job.
