@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.arrival import first_by_arrival
 from orderlake.operators.joins import JoinSettings, heavy_keys, sized_join
 from orderlake.plans.sql import over_silver
-from orderlake.schemas import feed_names
+from orderlake.schemas import feed_names, struct_of
 
 USER_COLUMNS = feed_names("users")
 PRODUCT_COLUMNS = feed_names("products")
@@ -32,6 +32,8 @@ ITEM_COLUMNS = feed_names("order_items")
 
 CLEANED_ORDER_COLUMNS = ["user_id", "order_id", "status", "updated_at",
                          "user_name", "user_email", "user_phone"]
+CLEANED_ORDER_SCHEMA = struct_of([("user_id", "bigint"), ("order_id", "bigint"), ("status", "string"), ("updated_at", "timestamp"),
+                                  ("user_name", "string"), ("user_email", "string"), ("user_phone", "string")])
 CLEANED_ITEM_COLUMNS = ["product_id", "order_id", "order_item_id", "qty", "price", "status",
                         "updated_at", "product_name", "product_category"]
 

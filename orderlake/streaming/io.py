@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,24 @@ def start_append(df: DataFrame, path: str, checkpoint: str, name: str) -> Stream
             .outputMode("append").trigger(availableNow=True).start())
 
 
+# Marks rows of a micro-batch that was written again after streams had read it.
+REWRITTEN = "rewritten"
+
+
+def start_batches(df: DataFrame, path: str, checkpoint: str, name: str,
+                  prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Like ``start_append``, but each micro-batch ``n`` is stored as ``<path>/batch_id=n``, so that it can be rewritten.
+
+    A replayed micro-batch replaces its folder.  ``prepare`` changes a micro-batch before it is stored.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        prepare(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return (df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
+
+
 def land_files(rows: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
     """Store a stream of CSV file rows under ``path``, numbered in file order.
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.plans import gold, silver
 from orderlake.plans.gold import read_gold, write_gold
@@ -28,7 +29,8 @@ from orderlake.schemas import FEED_TABLES, feed_schema, line_schema
 from orderlake.sources.csv_files import csv_feed_stream
 from orderlake.sources.lines import parse_feed_lines
 from orderlake.streaming.dedup import first_versions
-from orderlake.streaming.io import ensure_folder, finish, land_files, start_append, stored_table
+from orderlake.streaming.erasure import BRONZE_DETAILS, SILVER_DETAILS, ErasedUsers
+from orderlake.streaming.io import REWRITTEN, ensure_folder, finish, land_files, start_append, start_batches, stored_table
 from orderlake.streaming.joins import kept_hot_keys, salted_stream_join
 
 
@@ -89,10 +91,16 @@ class IncrementalPipeline:
         for table, feed in FIRST_VERSION_TABLES.items():
             ensure_folder(spark, f"{self.layout.silver(table)}/batch_id=-1",
                           feed_schema(feed, with_origin=False))
+        # Tables with personal details are stored by micro-batch too, so that details can be erased.
+        self.erased = ErasedUsers(spark, self.layout.root)
+        ensure_folder(spark, f"{self.layout.bronze('users')}/batch_id=-1", feed_schema("users"))
+        ensure_folder(spark, f"{self.layout.silver('cleaned_user')}/batch_id=-1", feed_schema("users", with_origin=False))
+        ensure_folder(spark, f"{self.layout.silver('cleaned_order')}/batch_id=-1", silver.CLEANED_ORDER_SCHEMA)
 
     # Sources -----------------------------------------------------------------
     def _stream(self, path: str, schema) -> DataFrame:
-        return self.spark.readStream.schema(schema).parquet(path)
+        rows = self.spark.readStream.schema(T.StructType([*schema, T.StructField(REWRITTEN, T.BooleanType())])).parquet(path)
+        return rows.where(F.col(REWRITTEN).isNull()).select(*schema.names)
 
     def landed(self, feed: str) -> DataFrame:
         """New feed rows: typed landings plus parsed raw lines of that feed."""
@@ -112,10 +120,17 @@ class IncrementalPipeline:
         stats = finish([land_files(csv_feed_stream(self.spark, folder, f), l.landing_rows(f),
                                    l.checkpoint(f"files_{f}"), f"files_{f}")
                         for f, folder in self.csv_folders.items()])
-        stats.update(finish([start_append(self.landed(f), l.bronze(f), l.checkpoint(f"bronze_{f}"),
-                                          f"bronze_{f}") for f in FEED_TABLES]))
+        appends = [start_append(self.landed(f), l.bronze(f), l.checkpoint(f"bronze_{f}"), f"bronze_{f}")
+                   for f in FEED_TABLES if f != "users"]
+        users = start_batches(self.landed("users"), l.bronze("users"), l.checkpoint("bronze_users"), "bronze_users",
+                              lambda batch: self.erased.clean(batch, BRONZE_DETAILS))
+        stats.update(finish([users, *appends]))
         return stats
 
+    def bronze_table(self, feed: str) -> DataFrame:
+        """A bronze table as stored."""
+        return self.spark.read.schema(feed_schema(feed)).parquet(self.layout.bronze(feed)).select(*feed_schema(feed).names)
+
     def _bronze(self, feed: str) -> DataFrame:
         return self._stream(self.layout.bronze(feed), feed_schema(feed))
 
@@ -125,7 +140,7 @@ class IncrementalPipeline:
         users = silver.cleaned_user(self._bronze("users"))
         items = self._bronze("order_items").where(F.col("order_id").isNotNull())
         stats = finish([
-            start_append(users, l.silver("cleaned_user"), l.checkpoint("cleaned_user"), "cleaned_user"),
+            start_batches(users, l.silver("cleaned_user"), l.checkpoint("cleaned_user"), "cleaned_user"),
             first_versions(self._bronze("products"), "product_id", silver.PRODUCT_COLUMNS,
                            l.silver("cleaned_product"), l.checkpoint("cleaned_product"), "cleaned_product"),
             first_versions(self._bronze("orders"), "order_id", silver.ORDER_COLUMNS,
@@ -134,8 +149,9 @@ class IncrementalPipeline:
                            l.silver("first_item"), l.checkpoint("first_item"), "first_item")],
             self.state_rows)
         stats.update(finish([
-            start_append(self._cleaned_order(), l.silver("cleaned_order"), l.checkpoint("cleaned_order"),
-                         "cleaned_order"),
+            # The join's state remembers names that were erased since.
+            start_batches(self._cleaned_order(), l.silver("cleaned_order"), l.checkpoint("cleaned_order"),
+                          "cleaned_order", lambda batch: self.erased.clean(batch, SILVER_DETAILS)),
             start_append(self._cleaned_order_item(), l.silver("cleaned_order_item"),
                          l.checkpoint("cleaned_order_item"), "cleaned_order_item")], self.state_rows))
         return stats
@@ -163,9 +179,8 @@ class IncrementalPipeline:
         return joined.select(*silver.CLEANED_ITEM_COLUMNS)
 
     def silver_table(self, table: str) -> DataFrame:
-        """A silver table as stored (first-version tables lose their batch column)."""
-        df = self.spark.read.parquet(self.layout.silver(table))
-        return df.drop("batch_id") if "batch_id" in df.columns else df
+        """A silver table as stored, without the columns that streams use."""
+        return self.spark.read.parquet(self.layout.silver(table)).drop("batch_id", REWRITTEN)
 
     def run_gold(self) -> None:
         """Recompute the gold tables from silver and replace them.
