@@ -1,7 +1,7 @@
 """Command line: run a report or one incremental pipeline run.
 
     python -m orderlake report NAME --folder DIR [--out PATH] [--as-of YYYY-MM-DD]
-    python -m orderlake pipeline --root DIR [--hot-users 1000] [--hot-products 7] [--gold-refresh merge]
+    python -m orderlake pipeline --root DIR [--hot-users 1000] [--hot-products 7] [--gold-refresh full]
     python -m orderlake list
 
 Reports read the tables stored as ``DIR/<table>.parquet`` and either show the
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     pipe.add_argument("--root", required=True)
     pipe.add_argument("--hot-users", type=int, nargs="*", default=[])
     pipe.add_argument("--hot-products", type=int, nargs="*", default=[])
-    pipe.add_argument("--gold-refresh", choices=["full", "merge"], default="full")
+    pipe.add_argument("--gold-refresh", choices=["merge", "full"], default="merge")
     pipe.add_argument("--csv-folder", nargs="*", default=[], metavar="FEED=DIR",
                       help="where a feed's CSV files arrive, such as orders=/landing/orders")
     sub.add_parser("list", help="list the reports")

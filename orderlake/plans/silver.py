@@ -36,6 +36,8 @@ CLEANED_ORDER_SCHEMA = struct_of([("user_id", "bigint"), ("order_id", "bigint"),
                                   ("user_name", "string"), ("user_email", "string"), ("user_phone", "string")])
 CLEANED_ITEM_COLUMNS = ["product_id", "order_id", "order_item_id", "qty", "price", "status",
                         "updated_at", "product_name", "product_category"]
+CLEANED_ITEM_SCHEMA = struct_of([("product_id", "bigint"), ("order_id", "bigint"), ("order_item_id", "bigint"), ("qty", "int"), ("price", "double"),
+                                 ("status", "string"), ("updated_at", "timestamp"), ("product_name", "string"), ("product_category", "string")])
 
 
 def active_users(user_feed: DataFrame) -> DataFrame:

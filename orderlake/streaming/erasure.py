@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.arrival import last_by_arrival
 from orderlake.plans import gold
 from orderlake.plans.sql import with_ctes
-from orderlake.streaming.io import REWRITTEN, stored_table
+from orderlake.streaming.io import BUCKET, REWRITTEN, stored_table
 
 BRONZE_DETAILS = ("name", "email", "phone")
 SILVER_DETAILS = ("user_name", "user_email", "user_phone")
@@ -61,7 +61,7 @@ class ErasedUsers:
         batches = [r[0] for r in rows.where(held).join(self.ids(), "user_id", "left_semi").select("batch_id").distinct().collect()]
         if not batches:
             return
-        fresh = without_details(rows.where(F.col("batch_id").isin(batches)), self.ids(), details).withColumn(REWRITTEN, F.lit(True))
+        fresh = without_details(rows.where(F.col("batch_id").isin(batches)), self.ids(), details).withColumn(REWRITTEN, F.unix_micros(F.current_timestamp()))
         fresh.write.mode("overwrite").parquet(f"{self.work}/rows")
         self._note(path)
         self.finish_rewrite(path)
@@ -70,8 +70,9 @@ class ErasedUsers:
         """Put staged micro-batches in place, also those that an interrupted call left."""
         note = stored_table(self.spark, f"{self.work}/table")
         if note is not None and note.first()["path"] == path:
-            (self.spark.read.parquet(f"{self.work}/rows").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(path))
+            rows = self.spark.read.parquet(f"{self.work}/rows")
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*[c for c in ("batch_id", BUCKET) if c in rows.columns]).parquet(path))
             self._note("")
 
     def _note(self, path: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.plans import gold
-from orderlake.streaming.io import finish, stored_table
+from orderlake.streaming.io import BUCKET, finish, in_buckets, stored_table
 
 
 class FactMerge:
@@ -46,8 +46,10 @@ class FactMerge:
         spark = batch.sparkSession
         p = self.pipeline
         touched = self._stage(batch.select("order_id").distinct(), "touched")
-        orders = p.silver_table("cleaned_order").join(touched, "order_id", "left_semi")
-        items = p.silver_table("cleaned_order_item").join(touched, "order_id", "left_semi")
+        # One number per million neighbouring ids; only their partitions of silver are read.
+        buckets = [r[0] for r in in_buckets(touched).select(BUCKET).distinct().collect()]
+        orders = p.silver_table("cleaned_order", buckets).join(touched, "order_id", "left_semi")
+        items = p.silver_table("cleaned_order_item", buckets).join(touched, "order_id", "left_semi")
         fresh = self._stage(gold.fact_daily_order(orders, items), "fresh")
         # The dates of the touched orders: one value per calendar day, a small set.
         days = [r[0] for r in fresh.select("order_date").distinct().collect()]

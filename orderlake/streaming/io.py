@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,19 +40,37 @@ def start_append(df: DataFrame, path: str, checkpoint: str, name: str) -> Stream
             .outputMode("append").trigger(availableNow=True).start())
 
 
-# Marks rows of a micro-batch that was written again after streams had read it.
+# When (in microseconds) rows of a micro-batch were written again, after streams had read them; null in all other rows.
 REWRITTEN = "rewritten"
 
+# Silver orders and lines lie in partitions of neighbouring order ids, so that what a run touched is found
+# without reading all history: new orders have new ids.  Stored tables rely on this number.
+BUCKET = "order_bucket"
+ORDERS_PER_BUCKET = 1_000_000
+
+
+def in_buckets(rows: DataFrame) -> DataFrame:
+    """``rows`` with the bucket of their order_id."""
+    return rows.withColumn(BUCKET, F.floor(F.col("order_id") / F.lit(ORDERS_PER_BUCKET)))
+
 
 def start_batches(df: DataFrame, path: str, checkpoint: str, name: str,
-                  prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+                  prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch, by: Sequence[str] = (), first_batch: int = 0,
+                  store: bool = True) -> StreamingQuery:
     """Like ``start_append``, but each micro-batch ``n`` is stored as ``<path>/batch_id=n``, so that it can be rewritten.
 
-    A replayed micro-batch replaces its folder.  ``prepare`` changes a micro-batch before it is stored.
+    A replayed micro-batch replaces its folder.  ``prepare`` changes a micro-batch before it is stored, and
+    ``by`` names columns that it is partitioned by.  Numbers start at ``first_batch``.  Without ``store`` the
+    stream only builds up its state.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prepare(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if not store:
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        rows = prepare(batch)
+        (rows.hint("rebalance", *by) if by else rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            *by).parquet(f"{path}/batch_id={first_batch + batch_id}")
 
     return (df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(availableNow=True).start())

@@ -6,12 +6,14 @@ selling product) would put all of its state and work into one partition; its
 left rows are therefore spread over ``buckets`` sub-keys and its right rows are
 replicated once per sub-key.  Heavy keys are configuration (found by the skew
 profile).  State of earlier runs only fits the keys it was built with, so
-``kept_hot_keys`` stores them on a stream's first run and later runs use those.
+``kept_layout`` stores them on a stream's first run and later runs use those,
+until ``IncrementalPipeline.relayout_joins`` moves the state to other keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +21,29 @@ from pyspark.sql import functions as F
 from orderlake.streaming.io import stored_table
 
 
-def kept_hot_keys(spark: SparkSession, path: str, hot_keys: Sequence[int], buckets: int) -> tuple[list[int], int]:
-    """The heavy keys and sub-key count stored at ``path``; the given ones if none are stored yet.
+class JoinLayout(NamedTuple):
+    """How a running join spreads its remembered rows, and where it keeps them."""
 
-    To change them, start the join's stream and its output table anew from the tables it reads.
-    """
+    hot_keys: list[int]
+    buckets: int
+    checkpoint: str
+    first_batch: int  # number of the output's first micro-batch under this layout
+    built: int | None = None  # when (in microseconds) its state was built from stored tables; None if the stream read them as they grew
+
+
+def kept_layout(spark: SparkSession, path: str, first: JoinLayout) -> JoinLayout:
+    """The layout stored at ``path``; if none is stored yet, ``first``, which is then kept."""
     stored = stored_table(spark, path)
     row = None if stored is None else stored.first()
     if row is None:
-        shape = "hot_keys array<bigint>, buckets int"
-        spark.createDataFrame([([int(k) for k in hot_keys], buckets)], shape).coalesce(1).write.mode("overwrite").parquet(path)
-        return [int(k) for k in hot_keys], buckets
-    return list(row["hot_keys"]), row["buckets"]
+        keep_layout(spark, path, first)
+        return first
+    return JoinLayout(list(row["hot_keys"]), row["buckets"], row["checkpoint"], row["first_batch"], row["built"])
+
+
+def keep_layout(spark: SparkSession, path: str, layout: JoinLayout) -> None:
+    shape = "hot_keys array<bigint>, buckets int, checkpoint string, first_batch bigint, built bigint"
+    spark.createDataFrame([tuple(layout)], shape).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def salted_stream_join(left: DataFrame, right: DataFrame, key: str, spread: str,

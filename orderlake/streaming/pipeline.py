@@ -16,12 +16,15 @@ Folder layout under ``root`` (a folder on shared storage):
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.plans import gold, silver
 from orderlake.plans.gold import read_gold, write_gold
@@ -30,10 +33,21 @@ from orderlake.sources.csv_files import csv_feed_stream
 from orderlake.sources.lines import parse_feed_lines
 from orderlake.streaming.dedup import first_versions
 from orderlake.streaming.erasure import BRONZE_DETAILS, SILVER_DETAILS, ErasedUsers
-from orderlake.streaming.io import REWRITTEN, ensure_folder, finish, land_files, start_append, start_batches, stored_table
-from orderlake.streaming.joins import kept_hot_keys, salted_stream_join
-
-
+from orderlake.streaming.io import (
+    BUCKET,
+    REWRITTEN,
+    ensure_folder,
+    finish,
+    in_buckets,
+    land_files,
+    start_append,
+    start_batches,
+    stored_table,
+)
+from orderlake.streaming.joins import JoinLayout, keep_layout, kept_layout, salted_stream_join
+
+
+JOINS = ("cleaned_order", "cleaned_order_item")
 # Silver tables holding first versions, and the feed each one comes from.
 FIRST_VERSION_TABLES = {"cleaned_product": "products", "first_order": "orders", "first_item": "order_items"}
 
@@ -67,13 +81,14 @@ class IncrementalPipeline:
 
     hot_users / hot_products: keys known to be heavy (from the skew profile);
     the two silver joins salt them over ``salt_buckets`` sub-keys.  A join keeps
-    the keys of its first run; later runs of the same folder ignore other values.
+    the keys of its first run; later runs of the same folder ignore other values,
+    and ``relayout_joins`` changes them.
     csv_folders: for any feed, the (existing) folder where its CSV files arrive;
     every run first takes the files that are new there.
     """
 
     def __init__(self, spark: SparkSession, root: str, hot_users: Sequence[int] = (),
-                 hot_products: Sequence[int] = (), salt_buckets: int = 8, gold_refresh: str = "full",
+                 hot_products: Sequence[int] = (), salt_buckets: int = 8, gold_refresh: str = "merge",
                  csv_folders: Mapping[str, str] | None = None):
         if gold_refresh not in ("full", "merge"):
             raise ValueError("gold_refresh must be 'full' or 'merge'")
@@ -95,12 +110,15 @@ class IncrementalPipeline:
         self.erased = ErasedUsers(spark, self.layout.root)
         ensure_folder(spark, f"{self.layout.bronze('users')}/batch_id=-1", feed_schema("users"))
         ensure_folder(spark, f"{self.layout.silver('cleaned_user')}/batch_id=-1", feed_schema("users", with_origin=False))
-        ensure_folder(spark, f"{self.layout.silver('cleaned_order')}/batch_id=-1", silver.CLEANED_ORDER_SCHEMA)
+        for table, schema in (("cleaned_order", silver.CLEANED_ORDER_SCHEMA), ("cleaned_order_item", silver.CLEANED_ITEM_SCHEMA)):
+            ensure_folder(spark, f"{self.layout.silver(table)}/batch_id=-1/{BUCKET}=-1", schema)
 
     # Sources -----------------------------------------------------------------
-    def _stream(self, path: str, schema) -> DataFrame:
-        rows = self.spark.readStream.schema(T.StructType([*schema, T.StructField(REWRITTEN, T.BooleanType())])).parquet(path)
-        return rows.where(F.col(REWRITTEN).isNull()).select(*schema.names)
+    def _stream(self, path: str, schema, built: int | None = None) -> DataFrame:
+        """New rows of a stored table; of those written again, only the ones from before ``built``."""
+        rows = self.spark.readStream.schema(T.StructType([*schema, T.StructField(REWRITTEN, T.LongType())])).parquet(path)
+        new = F.col(REWRITTEN).isNull()
+        return rows.where(new if built is None else new | (F.col(REWRITTEN) <= F.lit(built))).select(*schema.names)
 
     def landed(self, feed: str) -> DataFrame:
         """New feed rows: typed landings plus parsed raw lines of that feed."""
@@ -148,47 +166,85 @@ class IncrementalPipeline:
             first_versions(items, "order_item_id", silver.ITEM_COLUMNS,
                            l.silver("first_item"), l.checkpoint("first_item"), "first_item")],
             self.state_rows)
-        stats.update(finish([
-            # The join's state remembers names that were erased since.
-            start_batches(self._cleaned_order(), l.silver("cleaned_order"), l.checkpoint("cleaned_order"),
-                          "cleaned_order", lambda batch: self.erased.clean(batch, SILVER_DETAILS)),
-            start_append(self._cleaned_order_item(), l.silver("cleaned_order_item"),
-                         l.checkpoint("cleaned_order_item"), "cleaned_order_item")], self.state_rows))
+        stats.update(finish([self._start_join(table, self._join_layout(table)) for table in JOINS], self.state_rows))
         return stats
 
-    def _hot(self, stream: str, keys: Sequence[int]) -> tuple[list[int], int]:
-        return kept_hot_keys(self.spark, f"{self.layout.root}/_settings/{stream}", keys, self.salt_buckets)
+    def _join_layout(self, table: str) -> JoinLayout:
+        keys = {"cleaned_order": self.hot_users, "cleaned_order_item": self.hot_products}[table]
+        first = JoinLayout([int(k) for k in keys], self.salt_buckets, self.layout.checkpoint(table), 0)
+        return kept_layout(self.spark, f"{self.layout.root}/_settings/{table}", first)
+
+    def _start_join(self, table: str, layout: JoinLayout, store: bool = True) -> StreamingQuery:
+        if table == "cleaned_order":  # the join's state remembers names that were erased since
+            rows, prepare = self._cleaned_order(layout), lambda batch: in_buckets(self.erased.clean(batch, SILVER_DETAILS))
+        else:
+            rows, prepare = self._cleaned_order_item(layout), in_buckets
+        return start_batches(rows, self.layout.silver(table), layout.checkpoint, table, prepare, [BUCKET], layout.first_batch, store)
+
+    def relayout_joins(self, hot_users: Sequence[int] = (), hot_products: Sequence[int] = (), salt_buckets: int = 8) -> None:
+        """Spread the rows that the running joins remember over other heavy keys, and over the session's present number of partitions.
 
-    def _cleaned_order(self) -> DataFrame:
+        First carries everything that has landed through the chain, so every match so far is stored.  Then new
+        state is built from the first versions and users in silver, without storing those matches again, and the
+        joins go on from it.  If this stops half-way, they go on from the old state.
+        """
+        self.run()
+        new, now = {}, time.time_ns() // 1000
+        for table, keys in (("cleaned_order", hot_users), ("cleaned_order_item", hot_products)):
+            checkpoint = self.layout.checkpoint(f"{table}-{uuid.uuid4().hex[:12]}")
+            new[table] = JoinLayout([int(k) for k in keys], salt_buckets, checkpoint, self.last_batch(table) + 1, now)
+        finish([self._start_join(table, layout, store=False) for table, layout in new.items()])
+        for table, layout in new.items():
+            keep_layout(self.spark, f"{self.layout.root}/_settings/{table}", layout)
+
+    def _cleaned_order(self, layout: JoinLayout) -> DataFrame:
         l = self.layout
         orders = self._stream(l.silver("first_order"), feed_schema("orders", with_origin=False))
-        users = self._stream(l.silver("cleaned_user"), feed_schema("users", with_origin=False)).select(
+        users = self._stream(l.silver("cleaned_user"), feed_schema("users", with_origin=False), layout.built).select(
             "user_id", F.col("name").alias("user_name"), F.col("email").alias("user_email"),
             F.col("phone").alias("user_phone"))
-        joined = salted_stream_join(orders, users, "user_id", "order_id",
-                                    *self._hot("cleaned_order", self.hot_users))
+        joined = salted_stream_join(orders, users, "user_id", "order_id", layout.hot_keys, layout.buckets)
         return joined.select(*silver.CLEANED_ORDER_COLUMNS)
 
-    def _cleaned_order_item(self) -> DataFrame:
+    def _cleaned_order_item(self, layout: JoinLayout) -> DataFrame:
         l = self.layout
         items = self._stream(l.silver("first_item"), feed_schema("order_items", with_origin=False))
         products = self._stream(l.silver("cleaned_product"), feed_schema("products", with_origin=False)).select(
             "product_id", F.col("name").alias("product_name"), F.col("category").alias("product_category"))
-        joined = salted_stream_join(items, products, "product_id", "order_item_id",
-                                    *self._hot("cleaned_order_item", self.hot_products))
+        joined = salted_stream_join(items, products, "product_id", "order_item_id", layout.hot_keys, layout.buckets)
         return joined.select(*silver.CLEANED_ITEM_COLUMNS)
 
-    def silver_table(self, table: str) -> DataFrame:
-        """A silver table as stored, without the columns that streams use."""
-        return self.spark.read.parquet(self.layout.silver(table)).drop("batch_id", REWRITTEN)
+    def last_batch(self, table: str) -> int:
+        """Number of the newest micro-batch with rows in cleaned_order or cleaned_order_item; -1 without any."""
+        last = self.spark.read.parquet(self.layout.silver(table)).agg(F.max("batch_id")).first()[0]
+        return -1 if last is None else last
+
+    def appended_rows(self, table: str, last_batches: Sequence[int]) -> DataFrame:
+        """table_name, id, run and rows: how many rows each run appended for an order or line.
+
+        ``last_batches`` has ``last_batch`` of the table as it was after each run.
+        """
+        run = F.lit(len(last_batches))
+        for i in range(len(last_batches) - 1, 0, -1):
+            run = F.when(F.col("batch_id") <= last_batches[i - 1], i).otherwise(run)
+        key = "order_id" if table == "cleaned_order" else "order_item_id"
+        return (self.spark.read.parquet(self.layout.silver(table)).groupBy(F.lit(table).alias("table_name"), F.col(key).alias("id"), run.cast("int").alias("run"))
+                .agg(F.count(F.lit(1)).alias("rows")))
+
+    def silver_table(self, table: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        """A silver table as stored, without the columns that streams use; of orders or lines, only some buckets if given."""
+        rows = self.spark.read.parquet(self.layout.silver(table))
+        if buckets is not None:
+            rows = rows.where(F.col(BUCKET).isin(list(buckets)))
+        return rows.drop("batch_id", REWRITTEN, BUCKET)
 
     def run_gold(self) -> None:
-        """Recompute the gold tables from silver and replace them.
+        """Bring the gold tables up to date with silver.
 
-        With ``gold_refresh="full"`` all three tables are replaced in full.  With
-        ``"merge"`` the two dimensions are replaced and the fact is merged: only
-        the orders this run touched are recomputed, and only their order_date
-        partitions are rewritten (see ``orderlake.streaming.fact_merge``).
+        With ``gold_refresh="merge"`` the two dimensions are replaced and the fact is
+        merged: only the orders this run touched are recomputed, and only their
+        order_date partitions are rewritten (see ``orderlake.streaming.fact_merge``).
+        With ``"full"`` all three tables are replaced in full.
         """
         l = self.layout
         tables = {
@@ -206,7 +262,10 @@ class IncrementalPipeline:
             FactMerge(self).run()
 
     def gold_table(self, table: str) -> DataFrame:
-        return read_gold(self.spark, self.layout.gold(table), table)
+        path = self.layout.gold(table)
+        if table == "fact_daily_order" and stored_table(self.spark, path, gold.FACT_SCHEMA) is None:
+            return self.spark.createDataFrame([], gold.FACT_SCHEMA)  # no order has been matched with a line yet
+        return read_gold(self.spark, path, table)
 
     def run(self) -> dict[str, int]:
         """One incremental run; gold is refreshed when some stream read rows or an earlier run stopped early."""

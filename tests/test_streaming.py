@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.plans.model import OrderModel
 from orderlake.schemas import feed_schema
 from orderlake.session import new_workspace
+from orderlake.streaming import io
 from orderlake.streaming import reports as sreports
 from orderlake.streaming.dedup import first_versions
 from orderlake.streaming.pipeline import IncrementalPipeline
@@ -161,8 +162,9 @@ def test_merged_fact_equals_full_refresh(spark, data_root):
     assert norm(p.gold_table("fact_daily_order").collect()) == norm(batch.collect())
 
 
-def test_merged_fact_on_the_two_batch_example(spark):
-    p = IncrementalPipeline(spark, new_workspace(spark, "merge_golden"), gold_refresh="merge")
+def test_merged_fact_on_the_two_batch_example(spark, monkeypatch):
+    monkeypatch.setattr(io, "ORDERS_PER_BUCKET", 2)
+    p = IncrementalPipeline(spark, new_workspace(spark, "merge_golden"))
     for after in (1, 2):
         _land(p, golden.feeds(spark, (after,)))
         p.run()
@@ -263,3 +265,24 @@ def test_csv_rows_keep_their_order_and_line_breaks(spark, tmp_path):
     assert [(r.product_id, r.name and r.name.replace("\r", ""), r.price) for r in rows[:4]] == [
         (1, 'two\nlines, "quoted"', 2.5), (None, "no id", 1.0), (2, "short", None), (3, "big", None)]
     assert [r.name for r in rows[4:]] == [f"v{i}" for i in range(500)]
+
+
+def test_joins_move_to_another_layout_and_keep_erased_users(spark):
+    from orderlake.streaming.erasure import erase_users
+
+    root = new_workspace(spark, "relayout")
+    p = IncrementalPipeline(spark, root, hot_users=[1])
+    _land(p, golden.feeds(spark, (1,)))
+    erase_users(p, spark.createDataFrame([(5,)], "user_id bigint"))
+    before = p.last_batch("cleaned_order")
+    p.relayout_joins(hot_users=[5, 4], hot_products=[11], salt_buckets=3)
+    assert p.last_batch("cleaned_order") == before  # no match is stored twice
+    p = IncrementalPipeline(spark, root)
+    _land(p, golden.feeds(spark, (2,)))
+    p.run()
+    erase_users(p, spark.createDataFrame([(4,)], "user_id bigint"))
+    assert not any(p.run().values())
+    assert norm(p.gold_table("fact_daily_order").collect()) == norm(golden.FACT[2])
+    assert p.silver_table("cleaned_order").count() == golden.COUNTS["cleaned_order"][1]
+    names = p.silver_table("cleaned_order").select("user_id", "user_name").distinct().collect()
+    assert norm(names) == norm([(1, "Ann"), (4, None), (5, None)])
