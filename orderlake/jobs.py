@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans import approx, catalog, changes, closes, lineage, profiles, reports, sales
+from orderlake.plans import approx, bridge, catalog, changes, closes, lineage, profiles, reports, sales
 from orderlake.plans.gold import read_gold, write_gold
 from orderlake.plans.model import OrderModel
 from orderlake.sources.feeds import read_feeds, read_table
@@ -317,6 +317,11 @@ def month_close_restatement(spark: SparkSession, folder: str, root: str, close_d
     return closes.restatement(versions, close_days)
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """From the fact's monthly amount to net sales: repeated users, line corrections and cancelled orders taken out."""
+    return bridge.revenue_bridge(_model(spark, folder))
+
+
 def csv_landing_roundtrip(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Export order lines as dated CSV folders, then read every folder back.
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from orderlake import jobs
-from orderlake.plans import gold, lineage, profiles, reports, sales, silver
+from orderlake.plans import bridge, gold, lineage, profiles, reports, sales, silver
 
 from table_tools import duck_views, norm
 
@@ -38,6 +38,7 @@ CASES = {
     "blocked_item_corrections": lineage.BLOCKED_ITEM_CORRECTIONS_SQL,
     "user_multiplicity": lineage.USER_MULTIPLICITY_SQL,
     "order_item_corrections": lineage.ORDER_ITEM_CORRECTIONS_SQL,
+    "revenue_bridge": bridge.REVENUE_BRIDGE_SQL,
     "table_audit": profiles.TABLE_AUDIT_SQL,
     "column_null_profile": profiles.COLUMN_NULL_PROFILE_SQL,
     "key_repeat_profile": profiles.KEY_REPEAT_PROFILE_SQL,
