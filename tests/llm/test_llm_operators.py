@@ -99,6 +99,24 @@ def test_fingerprints_of_edits(docs, empty):
     assert fingerprints.compare_with_edits(empty).count() == 0
 
 
+def test_likeness_follows_from_stored_fingerprints(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(4000)]
+    texts = [" ".join(draw.choices(words, k=draw.choice([0, 3, 30, 300, 5000]))) for _ in range(60)]
+    texts[20:25] = [texts[19] + " end"] * 5  # versions with few differences
+    rows = sorted(fingerprints.compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    own, edited = (fingerprints.read([r[c] for r in rows]) for c in ("fingerprint", "edited_fingerprint"))
+    after = fingerprints.read([r.fingerprint for r in rows[1:] + rows[:1]])
+    assert np.allclose(fingerprints.alike(own, edited), [r.near_edited for r in rows])
+    assert np.allclose(fingerprints.alike(own, after), [r.near_next for r in rows])
+    changed = [t[: len(t) - len(t) // 2] + n[: len(t) // 2] for t, n in zip(texts, texts[1:] + texts[:1])]
+    for others, found in ((changed, "near_edited"), (texts[1:] + texts[:1], "near_next")):
+        for text, other, row in zip(texts, others, rows):
+            a, b = (set(fingerprints.digests(pa.array([t]))[0].tolist()) for t in (text, other))
+            want = 2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0
+            assert abs(row[found] - want) < (1e-9 if len(a ^ b) < 6 else 0.15)
+
+
 def test_peeling_recovers_the_differing_digests():
     a = fingerprints.digests(pa.array(["p one\np two\np three\nsame", "x"]))
     b = fingerprints.digests(pa.array(["p one\np 2\np three\nsame\nnew", "x"]))
