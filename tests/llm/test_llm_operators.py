@@ -295,3 +295,17 @@ def test_pipeline_stages_keep_columns_and_distinct_documents(spark, tmp_path):
         docs = after
     assert docs.where("text = 'no id here'").count() == 1
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    import corpus_pipeline
+
+    draw = random.Random(9)
+    one, two, three = (" ".join("".join(draw.choice("abcdef") for _ in range(6)) for _ in range(40)) for _ in range(3))
+    rows = [(1, one), (2, one + " end"), (2, two), (2, two), (3, three), (None, "no id")]
+    docs = spark.createDataFrame([(d, t, "aa", "s", len(t)) for d, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = stored(corpus_pipeline.drop_near_copies(spark, docs, ""), "kept")
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted([("1", one), ("2", two), ("3", three), ("None", "no id")])
+    again = spark.createDataFrame([(5, one, "aa", "s", 1), (5, two, "aa", "s", 1), (6, three, "aa", "s", 1)], docs.schema)
+    mixed = corpus_pipeline.mix_sources(spark, again, "").collect()
+    assert sorted((r.doc_id, r.text) for r in mixed) == sorted([(5, one), (5, two), (6, three)])
