@@ -1,9 +1,8 @@
 """Cut out word sequences that an earlier document, or the same one, already holds.
 
-The corpus is a de Bruijn graph whose edges are its runs of 20 words.  Edges are dealt out by
-hash and each keeps the smallest document that has it; the repeated ones are joined back to their
-documents.  There, neighbouring repeated edges form one unbranched path, and its place in the
-document gives the span of words to remove.
+Runs of 20 words are dealt out by hash, and each keeps the smallest document that has it.  The
+repeated ones (called edges below) are joined back to their documents, where neighbouring ones
+form one span of words to remove.
 
 Between tasks, edges travel in packs: one row for all that goes from one task to a block.
 """
