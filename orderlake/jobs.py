@@ -180,7 +180,7 @@ def late_product_matches(spark: SparkSession, folder: str) -> DataFrame:
 def blocked_item_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Lines lost because their first version named an unknown product."""
     m = _model(spark, folder)
-    return lineage.blocked_item_corrections(m.items, m.products, m.settings, m.product_rows_bound)
+    return lineage.blocked_item_corrections(m.items, m.products)
 
 
 def user_multiplicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,82 +1,35 @@
-"""Join strategies that stay fast when one key holds a large share of the rows.
-
-Two cases occur in the order model:
-
-* a dimension-like side whose size is bounded (the product catalogue) is
-  broadcast, but only after its row count has been checked against a limit;
-* otherwise the join shuffles, and keys that are known to be heavy on the big
-  side are salted: their big-side rows are spread over ``buckets`` sub-keys and
-  the matching small-side rows are replicated once per sub-key.  Light keys keep
-  sub-key 0, so only the heavy keys pay for the replication.
-
-Heavy keys are found with a partial-aggregated count, and there can be at most
-``rows / min_rows`` of them, which bounds the broadcast of the key list.
-"""
+"""Joins of a large side, in which a few keys may hold a large share of the rows, with a smaller one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
-class JoinSettings:
-    """Limits for the join strategies.
-
-    broadcast_rows: largest row count (upper bound) of a side that may be broadcast.
-    hot_key_rows: a key with at least this many rows on the big side is salted.
-    salt_buckets: sub-keys a heavy key is spread over.
-    """
-
-    broadcast_rows: int = 1_000_000
-    hot_key_rows: int = 500_000
-    salt_buckets: int = 32
+BROADCAST_BYTES = 64 << 20
+UNPACKED = 16  # times that distinct rows may be larger in memory than in their compressed files
 
 
-def heavy_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Values of ``key`` with at least ``min_rows`` rows in ``df``."""
-    return (df.where(F.col(key).isNotNull())
-            .groupBy(key).count()
-            .where(F.col("count") >= F.lit(min_rows))
-            .select(key))
+def joined(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """Inner join on ``key``: the columns of ``big``, then the others of ``small``.
 
+    The plan follows sizes in bytes that adaptive execution measures in the shuffled
+    data: a small enough ``small`` is broadcast, and otherwise a partition that a heavy
+    key makes much larger than the others is split over several tasks.  Callers shuffle
+    the result by another key, so no partitioning has to be kept for them.
+    """
+    return big.join(small, key).select(*big.columns, *[c for c in small.columns if c != key])
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
-                buckets: int, spread: list[Column] | None = None) -> DataFrame:
-    """Inner equi-join on ``key`` that splits the heavy keys listed in ``hot``.
 
-    ``spread`` are the big-side columns hashed to pick a row's sub-key (default:
-    every column).  The result has the big side's columns then the small side's.
-    """
-    flags = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
-    spread = spread or [F.col(c) for c in big.columns]
-    big_salted = (big.join(flags, key, "left")
-                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(buckets)))
-                              .otherwise(F.lit(0).cast("bigint")))
-                  .drop("_hot"))
-    small_salted = (small.join(flags, key, "left")
-                    .withColumn("_salt", F.explode(
-                        F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint")))
-                        .otherwise(F.array(F.lit(0).cast("bigint")))))
-                    .drop("_hot"))
-    joined = big_salted.join(small_salted, [key, "_salt"], "inner")
-    return joined.select(*[big_salted[c] for c in big.columns],
-                         *[small_salted[c] for c in small.columns if c != key])
+def file_bytes(df: DataFrame) -> int:
+    """Bytes of the files behind ``df``, scaled by the columns it reads; takes no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def sized_join(big: DataFrame, small: DataFrame, key: str, *, small_rows_bound: int | None,
-               hot: Callable[[], DataFrame], settings: JoinSettings,
-               spread: list[Column] | None = None) -> DataFrame:
-    """Broadcast ``small`` when its checked row bound allows, else a salted shuffle join.
+def looked_up(big: DataFrame, catalogue: DataFrame, key: str) -> DataFrame:
+    """``joined`` for a side with one row per key, which is broadcast at once if its files are small.
 
-    ``small_rows_bound`` must be an upper bound of ``small``'s rows (for example
-    the row count of the raw feed it was cleaned from); None means unknown.
-    ``hot`` builds the heavy-key list; it is only called for the shuffle join.
+    That saves shuffling the large side by ``key``.
     """
-    if small_rows_bound is not None and small_rows_bound <= settings.broadcast_rows:
-        joined = big.join(F.broadcast(small), key, "inner")
-        return joined.select(*big.columns, *[c for c in small.columns if c != key])
-    return salted_join(big, small, key, hot(), settings.salt_buckets, spread)
+    if file_bytes(catalogue) * UNPACKED <= BROADCAST_BYTES:
+        catalogue = F.broadcast(catalogue)
+    return joined(big, catalogue, key)

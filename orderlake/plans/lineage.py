@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.arrival import arrival_key
-from orderlake.operators.joins import JoinSettings
 from orderlake.plans.silver import active_users
 from orderlake.plans.sql import over_silver
 
@@ -28,20 +27,15 @@ def late_product_matches(items_with_products: DataFrame) -> DataFrame:
             .select("order_item_id", "product_id", "item_landed_at", "product_landed_at"))
 
 
-def blocked_item_corrections(items: DataFrame, products: DataFrame,
-                             settings: JoinSettings = JoinSettings(),
-                             product_rows_bound: int | None = None) -> DataFrame:
+def blocked_item_corrections(items: DataFrame, products: DataFrame) -> DataFrame:
     """Line ids whose first version names an unknown product but a later one a known product.
 
     Each line is flagged known/unknown by a join with the distinct catalogue ids
-    (broadcast when the catalogue's checked bound allows; otherwise adaptive
-    execution splits the heavy product's partitions), then one aggregation per
-    line id finds its first version and its earliest known-product version.
+    (which adaptive execution broadcasts if it measures them as small, and else
+    splits a heavy product's partition), then one aggregation per line id finds its first version and its earliest known-product version.
     """
     known = (products.where(F.col("product_id").isNotNull()).select("product_id").distinct()
              .withColumn("_known", F.lit(True)))
-    if product_rows_bound is not None and product_rows_bound <= settings.broadcast_rows:
-        known = F.broadcast(known)
     lines = items.where(F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull())
     flagged = lines.join(known, "product_id", "left")
     is_known = F.coalesce(F.col("_known"), F.lit(False))

@@ -12,7 +12,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import JoinSettings
 from orderlake.plans import gold, silver
 from orderlake.sources.feeds import read_feeds
 
@@ -21,39 +20,17 @@ class OrderModel:
     """Silver and gold tables computed from the four loaded feeds."""
 
     def __init__(self, users: DataFrame, products: DataFrame, orders: DataFrame,
-                 items: DataFrame, settings: JoinSettings | None = None):
+                 items: DataFrame):
         self.users, self.products, self.orders, self.items = users, products, orders, items
-        self.settings = settings or JoinSettings()
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str,
-                    settings: JoinSettings | None = None) -> "OrderModel":
+    def from_folder(cls, spark: SparkSession, folder: str) -> "OrderModel":
         f = read_feeds(spark, folder)
-        return cls(f["users"], f["products"], f["orders"], f["order_items"], settings)
+        return cls(f["users"], f["products"], f["orders"], f["order_items"])
 
     def landed_before(self, instant: dt.datetime) -> "OrderModel":
         """The model over the rows that landed before an instant."""
-        return OrderModel(*[f.where(F.col("landed_at") < F.lit(instant)) for f in (self.users, self.products, self.orders, self.items)],
-                          self.settings)
-
-    # Row counts of the raw user and product feeds bound the cleaned sides of the
-    # two dimension joins; they decide whether a side may be broadcast.  Both are
-    # counted in one job.
-    @cached_property
-    def _row_bounds(self) -> dict[str, int]:
-        counts = (self.users.groupBy().count().select(F.lit("users").alias("t"), "count")
-                  .unionByName(self.products.groupBy().count().select(F.lit("products").alias("t"), "count"))
-                  .collect())
-        found = {r["t"]: r["count"] for r in counts}
-        return {"users": found.get("users", 0), "products": found.get("products", 0)}
-
-    @property
-    def user_rows_bound(self) -> int:
-        return self._row_bounds["users"]
-
-    @property
-    def product_rows_bound(self) -> int:
-        return self._row_bounds["products"]
+        return OrderModel(*[f.where(F.col("landed_at") < F.lit(instant)) for f in (self.users, self.products, self.orders, self.items)])
 
     @cached_property
     def cleaned_user(self) -> DataFrame:
@@ -65,13 +42,11 @@ class OrderModel:
 
     @cached_property
     def orders_with_users(self) -> DataFrame:
-        return silver.orders_with_users(self.orders, self.users, self.settings,
-                                        self.user_rows_bound)
+        return silver.orders_with_users(self.orders, self.users)
 
     @cached_property
     def items_with_products(self) -> DataFrame:
-        return silver.items_with_products(self.items, self.products, self.settings,
-                                          self.product_rows_bound)
+        return silver.items_with_products(self.items, self.products)
 
     @cached_property
     def cleaned_order(self) -> DataFrame:
@@ -93,11 +68,11 @@ class OrderModel:
     # only the columns the fact and id-level reports use.
     @cached_property
     def order_buyers(self) -> DataFrame:
-        return silver.order_buyers(self.orders, self.users, self.settings, self.user_rows_bound)
+        return silver.order_buyers(self.orders, self.users)
 
     @cached_property
     def item_lines(self) -> DataFrame:
-        return silver.item_lines(self.items, self.products, self.settings, self.product_rows_bound)
+        return silver.item_lines(self.items, self.products)
 
     @cached_property
     def fact_daily_order(self) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.arrival import first_by_arrival
-from orderlake.operators.joins import JoinSettings, heavy_keys, sized_join
+from orderlake.operators.joins import joined, looked_up
 from orderlake.plans.sql import over_silver
 from orderlake.schemas import feed_names, struct_of
 
@@ -69,64 +69,42 @@ def first_items(order_item_feed: DataFrame) -> DataFrame:
     return first_by_arrival(lines, "order_item_id", ITEM_COLUMNS + ["landed_at"])
 
 
-def orders_with_users(order_feed: DataFrame, user_feed: DataFrame,
-                      settings: JoinSettings = JoinSettings(),
-                      user_rows_bound: int | None = None) -> DataFrame:
+def orders_with_users(order_feed: DataFrame, user_feed: DataFrame) -> DataFrame:
     """First order versions joined to every active row of their user.
 
     Carries order_landed_at and user_landed_at next to the cleaned_order columns.
-    The buyer key is skewed (a house account places a large share of orders), so
-    heavy buyers found in the raw order feed are salted unless the user side is
-    small enough, by its checked row bound, to be broadcast.
     """
     orders = first_orders(order_feed).withColumnRenamed("landed_at", "order_landed_at")
     users = active_users(user_feed).select(
         "user_id", F.col("name").alias("user_name"), F.col("email").alias("user_email"),
         F.col("phone").alias("user_phone"), F.col("landed_at").alias("user_landed_at"))
-    joined = sized_join(orders, users, "user_id", small_rows_bound=user_rows_bound,
-                        hot=lambda: heavy_keys(order_feed, "user_id", settings.hot_key_rows),
-                        settings=settings, spread=[F.col("order_id")])
-    return joined.select(*CLEANED_ORDER_COLUMNS, "order_landed_at", "user_landed_at")
+    return joined(orders, users, "user_id").select(*CLEANED_ORDER_COLUMNS, "order_landed_at", "user_landed_at")
 
 
-def cleaned_order(order_feed: DataFrame, user_feed: DataFrame,
-                  settings: JoinSettings = JoinSettings(),
-                  user_rows_bound: int | None = None) -> DataFrame:
-    return orders_with_users(order_feed, user_feed, settings, user_rows_bound).select(
-        *CLEANED_ORDER_COLUMNS)
+def cleaned_order(order_feed: DataFrame, user_feed: DataFrame) -> DataFrame:
+    return orders_with_users(order_feed, user_feed).select(*CLEANED_ORDER_COLUMNS)
 
 
-def items_with_products(order_item_feed: DataFrame, product_feed: DataFrame,
-                        settings: JoinSettings = JoinSettings(),
-                        product_rows_bound: int | None = None) -> DataFrame:
+def items_with_products(order_item_feed: DataFrame, product_feed: DataFrame) -> DataFrame:
     """First line versions joined to their product's first version.
 
     Carries product_price (the list price), item_landed_at and product_landed_at
-    next to the cleaned_order_item columns.  One product sells a large share of
-    all lines, so the catalogue is broadcast when its checked bound allows and
-    heavy products are salted otherwise.
+    next to the cleaned_order_item columns.
     """
     items = first_items(order_item_feed).withColumnRenamed("landed_at", "item_landed_at")
     products = first_products(product_feed).select(
         "product_id", F.col("name").alias("product_name"),
         F.col("category").alias("product_category"), F.col("price").alias("product_price"),
         F.col("landed_at").alias("product_landed_at"))
-    joined = sized_join(items, products, "product_id", small_rows_bound=product_rows_bound,
-                        hot=lambda: heavy_keys(order_item_feed, "product_id", settings.hot_key_rows),
-                        settings=settings, spread=[F.col("order_item_id")])
-    return joined.select(*CLEANED_ITEM_COLUMNS, "product_price", "item_landed_at",
-                         "product_landed_at")
+    return looked_up(items, products, "product_id").select(
+        *CLEANED_ITEM_COLUMNS, "product_price", "item_landed_at", "product_landed_at")
 
 
-def cleaned_order_item(order_item_feed: DataFrame, product_feed: DataFrame,
-                       settings: JoinSettings = JoinSettings(),
-                       product_rows_bound: int | None = None) -> DataFrame:
-    return items_with_products(order_item_feed, product_feed, settings,
-                               product_rows_bound).select(*CLEANED_ITEM_COLUMNS)
+def cleaned_order_item(order_item_feed: DataFrame, product_feed: DataFrame) -> DataFrame:
+    return items_with_products(order_item_feed, product_feed).select(*CLEANED_ITEM_COLUMNS)
 
 
-def order_buyers(order_feed: DataFrame, user_feed: DataFrame, settings: JoinSettings = JoinSettings(),
-                 user_rows_bound: int | None = None) -> DataFrame:
+def order_buyers(order_feed: DataFrame, user_feed: DataFrame) -> DataFrame:
     """cleaned_order narrowed to what the fact needs: order_id, user_id, updated_at.
 
     Same rows as cleaned_order (one per first order version and active user
@@ -135,14 +113,10 @@ def order_buyers(order_feed: DataFrame, user_feed: DataFrame, settings: JoinSett
     """
     orders = first_by_arrival(order_feed, "order_id", ["order_id", "user_id", "updated_at"])
     users = active_users(user_feed).select("user_id")
-    joined = sized_join(orders, users, "user_id", small_rows_bound=user_rows_bound,
-                        hot=lambda: heavy_keys(order_feed, "user_id", settings.hot_key_rows),
-                        settings=settings, spread=[F.col("order_id")])
-    return joined.select("order_id", "user_id", "updated_at")
+    return joined(orders, users, "user_id").select("order_id", "user_id", "updated_at")
 
 
-def item_lines(order_item_feed: DataFrame, product_feed: DataFrame, settings: JoinSettings = JoinSettings(),
-               product_rows_bound: int | None = None) -> DataFrame:
+def item_lines(order_item_feed: DataFrame, product_feed: DataFrame) -> DataFrame:
     """cleaned_order_item narrowed to what the fact needs: order_id, product_id, qty, price.
 
     A line is kept when its product id has a first version, i.e. appears
@@ -151,10 +125,7 @@ def item_lines(order_item_feed: DataFrame, product_feed: DataFrame, settings: Jo
     lines = order_item_feed.where(F.col("order_id").isNotNull())
     items = first_by_arrival(lines, "order_item_id", ["order_item_id", "order_id", "product_id", "qty", "price"])
     known = product_feed.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-    joined = sized_join(items, known, "product_id", small_rows_bound=product_rows_bound,
-                        hot=lambda: heavy_keys(order_item_feed, "product_id", settings.hot_key_rows),
-                        settings=settings, spread=[F.col("order_item_id")])
-    return joined.select("order_id", "product_id", "qty", "price")
+    return looked_up(items, known, "product_id").select("order_id", "product_id", "qty", "price")
 
 
 CLEANED_USER_SQL = over_silver(

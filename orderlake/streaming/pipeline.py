@@ -9,7 +9,7 @@ so a run that stops part-way resumes where it stopped.
 Folder layout under ``root`` (a folder on shared storage):
 
 * ``landing/rows/<feed>``  typed feed rows as Parquet files (with origin columns), at any depth
-* ``landing/lines``        raw CSV line records as Parquet files
+* ``landing/lines/feed=<feed>``  raw CSV line records as Parquet files, stored by ``land_lines``
 * ``bronze/<table>``, ``silver/<table>``, ``gold/<table>``  Parquet tables
 * ``_checkpoints/<stream>``  streaming state and offsets
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,8 @@ JOINS = ("cleaned_order", "cleaned_order_item")
 # Silver tables holding first versions, and the feed each one comes from.
 FIRST_VERSION_TABLES = {"cleaned_product": "products", "first_order": "orders", "first_item": "order_items"}
 
+LINE_SCHEMA = T.StructType([c for c in line_schema() if c.name != "feed"])  # the feed is in the folder's name
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -59,9 +61,8 @@ class Layout:
     def landing_rows(self, feed: str) -> str:
         return f"{self.root}/landing/rows/{feed}"
 
-    @property
-    def landing_lines(self) -> str:
-        return f"{self.root}/landing/lines"
+    def landing_lines(self, feed: str) -> str:
+        return f"{self.root}/landing/lines/feed={feed}"
 
     def bronze(self, feed: str) -> str:
         return f"{self.root}/bronze/{FEED_TABLES[feed]}"
@@ -100,7 +101,7 @@ class IncrementalPipeline:
         self.state_rows: dict[str, int | None] = {}
         for feed in FEED_TABLES:
             ensure_folder(spark, self.layout.landing_rows(feed), feed_schema(feed))
-        ensure_folder(spark, self.layout.landing_lines, line_schema())
+            ensure_folder(spark, self.layout.landing_lines(feed), LINE_SCHEMA)
         # First-version tables are partitioned by micro-batch; an empty partition
         # lets the join streams start even before any feed has delivered rows.
         for table, feed in FIRST_VERSION_TABLES.items():
@@ -124,25 +125,30 @@ class IncrementalPipeline:
         """New feed rows: typed landings plus parsed raw lines of that feed."""
         rows = (self.spark.readStream.schema(feed_schema(feed)).option("recursiveFileLookup", "true")
                 .parquet(self.layout.landing_rows(feed)))
-        lines = parse_feed_lines(self._stream(self.layout.landing_lines, line_schema()), feed)
-        return rows.unionByName(lines)
+        lines = self._stream(self.layout.landing_lines(feed), LINE_SCHEMA).withColumn("feed", F.lit(feed))
+        return rows.unionByName(parse_feed_lines(lines, feed))
+
+    def land_lines(self, lines: DataFrame) -> None:
+        """Store raw CSV line records, each feed's apart, for the next run."""
+        lines.write.mode("append").partitionBy("feed").parquet(f"{self.layout.root}/landing/lines")
 
     def table_stream(self, path: str, schema) -> DataFrame:
         return self._stream(path, schema)
 
     # Steps -------------------------------------------------------------------
-    def run_bronze(self) -> dict[str, int]:
-        """Append newly landed rows of every feed to its bronze table."""
+    def run_bronze(self, feeds: Collection[str] = tuple(FEED_TABLES)) -> dict[str, int]:
+        """Append newly landed rows of every feed, or of some, to its bronze table."""
         l = self.layout
         # Finished before bronze starts, so bronze never sees a batch of files that is replaced.
         stats = finish([land_files(csv_feed_stream(self.spark, folder, f), l.landing_rows(f),
                                    l.checkpoint(f"files_{f}"), f"files_{f}")
-                        for f, folder in self.csv_folders.items()])
+                        for f, folder in self.csv_folders.items() if f in feeds])
         appends = [start_append(self.landed(f), l.bronze(f), l.checkpoint(f"bronze_{f}"), f"bronze_{f}")
-                   for f in FEED_TABLES if f != "users"]
-        users = start_batches(self.landed("users"), l.bronze("users"), l.checkpoint("bronze_users"), "bronze_users",
-                              lambda batch: self.erased.clean(batch, BRONZE_DETAILS))
-        stats.update(finish([users, *appends]))
+                   for f in feeds if f != "users"]
+        if "users" in feeds:
+            appends.append(start_batches(self.landed("users"), l.bronze("users"), l.checkpoint("bronze_users"), "bronze_users",
+                                         lambda batch: self.erased.clean(batch, BRONZE_DETAILS)))
+        stats.update(finish(appends))
         return stats
 
     def bronze_table(self, feed: str) -> DataFrame:

@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 
-from orderlake.operators.joins import JoinSettings
 from orderlake.plans import reports
 from orderlake.plans.model import OrderModel
 
@@ -14,9 +13,9 @@ from table_tools import norm
 import golden
 
 
-def _model(spark, batches, settings=None):
+def _model(spark, batches):
     f = golden.feeds(spark, batches)
-    return OrderModel(f["users"], f["products"], f["orders"], f["order_items"], settings)
+    return OrderModel(f["users"], f["products"], f["orders"], f["order_items"])
 
 
 @pytest.mark.parametrize("after", [1, 2])
@@ -41,12 +40,3 @@ def test_empty_month_has_no_best_seller(spark):
     m = _model(spark, (1, 2))
     best = reports.best_seller_of_month(m.fact_daily_order, m.dim_product, dt.date(2024, 1, 1))
     assert best.count() == 0
-
-
-def test_salted_joins_give_the_same_fact(spark):
-    # Every key counts as heavy and nothing may be broadcast: the salted path.
-    salted = JoinSettings(broadcast_rows=0, hot_key_rows=1, salt_buckets=3)
-    a = _model(spark, (1, 2), salted)
-    b = _model(spark, (1, 2))
-    assert norm(a.cleaned_order.collect()) == norm(b.cleaned_order.collect())
-    assert norm(a.fact_daily_order.collect()) == norm(golden.FACT[2])

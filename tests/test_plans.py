@@ -6,14 +6,14 @@ import contextlib
 import datetime as dt
 import io
 
-from pyspark.sql import functions as F
-
 from orderlake import jobs
 from orderlake.plans import reports
 from orderlake.plans.gold import write_gold
 from orderlake.plans.model import OrderModel
 from orderlake.session import new_workspace
 
+from table_tools import norm
+
 
 def _explain(df, mode: str) -> str:
     out = io.StringIO()
@@ -65,18 +65,32 @@ def test_top_users_limit_runs_before_the_exchange(spark, data_root):
     assert text.count("WindowGroupLimit") == 2
 
 
-def test_heavy_keys_take_the_salted_join(spark, data_root):
-    from orderlake.operators.joins import JoinSettings
-
-    feeds = OrderModel.from_folder(spark, f"{data_root}/sf0.001")
-    salted = OrderModel(feeds.users, feeds.products, feeds.orders, feeds.items,
-                        JoinSettings(broadcast_rows=0, hot_key_rows=50, salt_buckets=4))
-    text = _formatted(salted.cleaned_order)
-    assert "_salt" in text and "BroadcastHashJoin" in text  # only the heavy-key list is broadcast
-    a = sorted(map(tuple, salted.cleaned_order.collect()), key=repr)
-    b = sorted(map(tuple, feeds.cleaned_order.collect()), key=repr)
-    assert a == b
-    assert salted.orders.where(F.col("user_id") == 1000).count() > 50
+def test_heavy_buyers_are_split(spark, data_root):
+    plain = OrderModel.from_folder(spark, f"{data_root}/sf0.001").cleaned_order.collect()
+    small = {"autoBroadcastJoinThreshold": "-1", "advisoryPartitionSizeInBytes": "1k", "coalescePartitions.enabled": "false",
+             "skewJoin.skewedPartitionThresholdInBytes": "1k", "skewJoin.skewedPartitionFactor": "1.1"}
+    before = {f"spark.sql.adaptive.{k}": spark.conf.get(f"spark.sql.adaptive.{k}", None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(f"spark.sql.adaptive.{k}", v)
+        split = OrderModel.from_folder(spark, f"{data_root}/sf0.001").cleaned_order
+        rows = split.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(split)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert norm(rows) == norm(plain)
+
+
+def test_only_a_small_catalogue_is_broadcast(spark, data_root, monkeypatch):
+    from orderlake.operators import joins
+
+    items = OrderModel.from_folder(spark, f"{data_root}/sf0.001").cleaned_order_item
+    assert "BroadcastHashJoin" in _plan(items)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    shuffled = OrderModel.from_folder(spark, f"{data_root}/sf0.001").cleaned_order_item
+    assert "BroadcastHashJoin" not in _plan(shuffled)
+    assert norm(shuffled.collect()) == norm(items.collect())
 
 
 def test_big_baskets_are_split_without_changing_pairs(spark, data_root):

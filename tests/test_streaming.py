@@ -286,3 +286,16 @@ def test_joins_move_to_another_layout_and_keep_erased_users(spark):
     assert p.silver_table("cleaned_order").count() == golden.COUNTS["cleaned_order"][1]
     names = p.silver_table("cleaned_order").select("user_id", "user_name").distinct().collect()
     assert norm(names) == norm([(1, "Ann"), (4, None), (5, None)])
+
+
+def test_bronze_reads_only_its_own_feeds_lines(spark):
+    p = IncrementalPipeline(spark, new_workspace(spark, "own_lines"))
+    landed = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    texts = {"users": ["header", "5,Ann Lee,,,True,2026-02-01"],  # made-up lines
+             "products": ["header", "1,Lamp,Home,3.5,2026-02-01", "2,Mug,Home,4.0,2026-02-01"]}
+    rows = [(f"feed/{feed}.csv", i, feed, text, landed) for feed, lines in texts.items() for i, text in enumerate(lines, 1)]
+    p.land_lines(spark.createDataFrame(rows, "source_file string, line_no int, feed string, line string, landed_at timestamp"))
+    assert set(p.run_bronze(["users"])) == {"bronze_users"}
+    assert [(r.user_id, r.name) for r in p.bronze_table("users").collect()] == [(5, "Ann Lee")]
+    assert [name for name, rows in p.run_bronze().items() if rows] == ["bronze_products"]
+    assert sorted(r.name for r in p.bronze_table("products").collect()) == ["Lamp", "Mug"]
