@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans import approx, bridge, catalog, changes, closes, lineage, profiles, reports, sales
+from orderlake.plans import approx, bridge, catalog, changes, closes, lineage, profiles, reconciliation, reports, sales
 from orderlake.plans.gold import read_gold, write_gold
 from orderlake.plans.model import OrderModel
 from orderlake.sources.feeds import read_feeds, read_table
@@ -322,6 +322,11 @@ def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return bridge.revenue_bridge(_model(spark, folder))
 
 
+def order_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every delivered order line, per landing day: sold, or lost and why."""
+    return reconciliation.order_line_reconciliation(_model(spark, folder))
+
+
 def csv_landing_roundtrip(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Export order lines as dated CSV folders, then read every folder back.
 

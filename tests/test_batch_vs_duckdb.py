@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from orderlake import jobs
-from orderlake.plans import bridge, gold, lineage, profiles, reports, sales, silver
+from orderlake.plans import bridge, gold, lineage, profiles, reconciliation, reports, sales, silver
 
 from table_tools import duck_views, norm
 
@@ -39,6 +39,7 @@ CASES = {
     "user_multiplicity": lineage.USER_MULTIPLICITY_SQL,
     "order_item_corrections": lineage.ORDER_ITEM_CORRECTIONS_SQL,
     "revenue_bridge": bridge.REVENUE_BRIDGE_SQL,
+    "order_line_reconciliation": reconciliation.ORDER_LINE_RECONCILIATION_SQL,
     "table_audit": profiles.TABLE_AUDIT_SQL,
     "column_null_profile": profiles.COLUMN_NULL_PROFILE_SQL,
     "key_repeat_profile": profiles.KEY_REPEAT_PROFILE_SQL,
