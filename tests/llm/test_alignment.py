@@ -75,6 +75,12 @@ def test_empty_table_and_missing_ids(spark):
     assert sorted((str(r.doc_id), r.count_sum) for r in alignment.link_tokens(docs, LEFT, RIGHT).collect()) == [("1", 0), ("1", 4), ("None", 4)]
 
 
+def test_counts_are_not_gathered_into_lists(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    alignment.link_tokens(docs, LEFT, RIGHT).explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
 def test_links_in_parts_are_the_same(monkeypatch):
     part = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": ["the naïveté of 漢字 🦊", None, "x" * 300]})
     sides = alignment.byte_level(LEFT), alignment.pieces(RIGHT)
