@@ -1,14 +1,11 @@
 """Streaming first-version de-duplication in arrival order, on the JVM only.
 
 Spark's ``dropDuplicates`` keeps whichever row of a key it meets first inside a
-micro-batch, which is not necessarily the first to arrive.  Here a streaming
-aggregation keeps, per key, the row that is earliest in arrival order together
-with the times of the first and the last micro-batch that had it (RocksDB state,
-combined on the map side before the shuffle, so a key with very many rows costs
-little).  It runs in update mode: each micro-batch yields the keys it touched.  A
-key is new exactly when both times are the same, whatever order files land in, so
-every key is written once.  A micro-batch's time is kept in the checkpoint and
-stays the same when it is replayed.
+micro-batch, which is not necessarily the first to arrive.  Here every micro-batch
+is reduced to its earliest row per key (combined on the map side before the shuffle,
+so a key with very many rows costs little), and keys that earlier micro-batches
+have stored are left out, whatever order files land in.  The stored table is thus
+the memory of all keys: it never expires, and executors hold none of it.
 
 Micro-batch ``n`` writes its first versions to ``<path>/batch_id=n`` and replaces
 them if it is replayed, so the table is exactly-once.  Readers (batch or stream)
@@ -21,9 +18,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.arrival import arrival_key
+from orderlake.functions.arrival import first_by_arrival
+from orderlake.streaming.io import BATCH, stored_table
 
 
 class FirstVersions:
@@ -34,19 +33,15 @@ class FirstVersions:
         self.source, self.key, self.columns = source, key, list(columns)
         self.path, self.checkpoint, self.name = path.rstrip("/"), checkpoint, name
 
-    def _touched(self) -> DataFrame:
-        rows = self.source.where(F.col(self.key).isNotNull()).withColumn("_batch_time", F.current_timestamp())
-        return rows.groupBy(self.key).agg(
-            F.min_by(F.struct(*[F.col(c) for c in self.columns]), arrival_key()).alias("first"),
-            F.min("_batch_time").alias("first_batch"), F.max("_batch_time").alias("last_batch"))
-
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("first_batch = last_batch").select("first.*")
-        new.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        new = first_by_arrival(batch, self.key, self.columns)
+        known = stored_table(batch.sparkSession, self.path, T.StructType([batch.schema[self.key], BATCH]))
+        if known is not None:
+            new = new.join(known.where(F.col("batch_id") < batch_id).select(self.key), self.key, "left_anti")
+        new.select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def start(self) -> StreamingQuery:
-        return (self._touched().writeStream.queryName(self.name).outputMode("update")
-                .option("checkpointLocation", self.checkpoint)
+        return (self.source.writeStream.queryName(self.name).option("checkpointLocation", self.checkpoint)
                 .foreachBatch(self._write).trigger(availableNow=True).start())
 
 

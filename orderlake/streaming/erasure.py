@@ -1,7 +1,7 @@
 """Erase the personal details of users from everything the incremental chain has stored.
 
 The ids are kept in a list for good.  Later runs null the details of listed users as they write, so neither
-a new delivery nor a name remembered in a join's state comes back.  Rows stored earlier are rewritten: the
+a new delivery nor a name that a join still reads comes back.  Rows stored earlier are rewritten: the
 micro-batches that hold such details are written again with nulls, and marked, so that no stream takes them
 for new input.  Rows, keys and sales stay as they are.
 """

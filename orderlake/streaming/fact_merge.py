@@ -49,8 +49,7 @@ class FactMerge:
         # One number per million neighbouring ids; only their partitions of silver are read.
         buckets = [r[0] for r in in_buckets(touched).select(BUCKET).distinct().collect()]
         orders = p.silver_table("cleaned_order", buckets).join(touched, "order_id", "left_semi")
-        items = p.silver_table("cleaned_order_item", buckets).join(touched, "order_id", "left_semi")
-        fresh = self._stage(gold.fact_daily_order(orders, items), "fresh")
+        fresh = self._stage(gold.fact_daily_order(orders, p.silver_table("cleaned_order_item", buckets)), "fresh")
         # The dates of the touched orders: one value per calendar day, a small set.
         days = [r[0] for r in fresh.select("order_date").distinct().collect()]
         if not days:
@@ -62,9 +61,8 @@ class FactMerge:
             in_days = F.col("order_date").isin(known) if known else F.lit(False)
             if None in days:
                 in_days = in_days | F.col("order_date").isNull()
-            keep = old.where(in_days).join(touched, "order_id", "left_anti")
-            merged = fresh.unionByName(keep)
-        merged = self._stage(merged, "partitions")
+            # Stored apart first, since their partitions are about to be replaced.
+            merged = fresh.unionByName(self._stage(old.where(in_days).join(touched, "order_id", "left_anti"), "kept"))
         (merged.hint("rebalance", "order_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(self.fact))
 

@@ -11,7 +11,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
-def stored_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+# The partition column of tables stored by micro-batch.
+BATCH = T.StructField("batch_id", T.LongType())
+
+
+def stored_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """A stored table, or None if nothing was ever written there; any other failure to read is raised."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
@@ -55,22 +59,17 @@ def in_buckets(rows: DataFrame) -> DataFrame:
 
 
 def start_batches(df: DataFrame, path: str, checkpoint: str, name: str,
-                  prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch, by: Sequence[str] = (), first_batch: int = 0,
-                  store: bool = True) -> StreamingQuery:
+                  prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch, by: Sequence[str] = ()) -> StreamingQuery:
     """Like ``start_append``, but each micro-batch ``n`` is stored as ``<path>/batch_id=n``, so that it can be rewritten.
 
-    A replayed micro-batch replaces its folder.  ``prepare`` changes a micro-batch before it is stored, and
-    ``by`` names columns that it is partitioned by.  Numbers start at ``first_batch``.  Without ``store`` the
-    stream only builds up its state.
+    A replayed micro-batch replaces its folder.  ``prepare`` turns a micro-batch and its number into the rows
+    to store, and ``by`` names columns that they are partitioned by.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not store:
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        rows = prepare(batch)
+        rows = prepare(batch, batch_id)
         (rows.hint("rebalance", *by) if by else rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            *by).parquet(f"{path}/batch_id={first_batch + batch_id}")
+            *by).parquet(f"{path}/batch_id={batch_id}")
 
     return (df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(availableNow=True).start())
@@ -99,28 +98,12 @@ def rows_read(query: StreamingQuery) -> int:
     return int(sum(p.get("numInputRows", 0) for p in (query.recentProgress or [])))
 
 
-def state_rows(query: StreamingQuery) -> int | None:
-    """Rows the query holds in its state stores after its last micro-batch.
-
-    None when the query ran no micro-batch in this run (nothing new arrived).
-    """
-    last = query.lastProgress
-    if not last or rows_read(query) == 0:
-        return None
-    return int(sum(op.get("numRowsTotal", 0) for op in last.get("stateOperators", [])))
-
-
-def finish(queries: list[StreamingQuery], states: dict[str, int | None] | None = None) -> dict[str, int]:
-    """Wait for queries started together and report the rows each one read.
-
-    When ``states`` is given, each query's state size is recorded in it too.
-    """
+def finish(queries: list[StreamingQuery]) -> dict[str, int]:
+    """Wait for queries started together and report the rows each one read."""
     out = {}
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"stream {q.name} failed: {q.exception()}")
         out[q.name] = rows_read(q)
-        if states is not None:
-            states[q.name] = state_rows(q)
     return out

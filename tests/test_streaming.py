@@ -299,3 +299,39 @@ def test_bronze_reads_only_its_own_feeds_lines(spark):
     assert [(r.user_id, r.name) for r in p.bronze_table("users").collect()] == [(5, "Ann Lee")]
     assert [name for name, rows in p.run_bronze().items() if rows] == ["bronze_products"]
     assert sorted(r.name for r in p.bronze_table("products").collect()) == ["Lamp", "Mug"]
+
+
+def test_silver_streams_hold_no_state_and_stored_rows_serve_as_their_memory(spark):
+    p = IncrementalPipeline(spark, new_workspace(spark, "memory"), hot_products=[11], salt_buckets=3)
+    _land(p, golden.feeds(spark, (1,)))
+    p.run()
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for stream in ("first_order", "first_item", "cleaned_product", "cleaned_order", "cleaned_order_item"):
+        state = path(f"{p.layout.checkpoint(stream)}/state")
+        files = state.getFileSystem(spark._jsc.hadoopConfiguration())
+        assert not files.exists(state), stream
+    remembered = p.remembered_rows()
+    assert remembered["first_order"] == p.silver_table("first_order").count() > 0
+    # Both sides' rows with a product, and the heavy product once more for each further sub-key.
+    sides = [p.silver_table(t).where("product_id is not null") for t in ("first_item", "cleaned_product")]
+    assert remembered["cleaned_order_item"] == sum(s.count() for s in sides) + 2 * sides[1].where("product_id = 11").count()
+
+
+def test_a_join_that_stopped_takes_the_same_rows_again(spark, monkeypatch):
+    from orderlake.streaming import pipeline
+
+    p = IncrementalPipeline(spark, new_workspace(spark, "stopped-join"))
+    _land(p, golden.feeds(spark, (1,)))
+
+    def stop(rows):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as m, pytest.raises(Exception, match="made-up failure"):
+        m.setattr(pipeline, "in_buckets", stop)
+        p.run()
+    # More rows reach the first versions before the joins repeat their unfinished micro-batch.
+    _land(p, golden.feeds(spark, (2,)))
+    p.run()
+    assert p.silver_table("cleaned_order").count() == golden.COUNTS["cleaned_order"][1]
+    assert p.silver_table("cleaned_order_item").count() == golden.COUNTS["cleaned_order_item"][1]
+    assert norm(p.gold_table("fact_daily_order").collect()) == norm(golden.FACT[2])
