@@ -80,13 +80,29 @@ def test_similar_groups_equal_brute_force(docs, empty, monkeypatch):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    for most in (jaccard.BLOCK_DOCS, 2):  # with 2, groups are split by size and into parts
+    for most in (jaccard.BLOCK_DOCS, 2):  # with 2, documents with the same first one are split into blocks
         monkeypatch.setattr(jaccard, "BLOCK_DOCS", most)
         got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs).collect()}
         assert got == {k: (len(s), group[k]) for k, s in sets.items()}
     assert jaccard.similar_groups(empty).count() == 0
 
 
+def test_chained_documents_are_compared_with_few_others(spark, monkeypatch):
+    """Each text shares half of its words with the next, so shared n-grams connect all, but none are similar."""
+    draw = random.Random(5)
+    passages = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(40)) for _ in range(201)]
+    texts = spark.createDataFrame([(k, f"{a} {b}") for k, (a, b) in enumerate(zip(passages, passages[1:]))], "doc_id long, text string")
+    compared, links = [], jaccard._links
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.groupBy("_first").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0])
+        return links(pairs, sets, percent)
+
+    monkeypatch.setattr(jaccard, "_links", counted)
+    assert jaccard.similar_groups(texts).where("component_id = doc_id").count() == 200
+    assert max(compared) <= 4
+
+
 def test_fingerprints_of_edits(docs, empty):
     texts = [t or "" for t in _texts()]
     rows = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
