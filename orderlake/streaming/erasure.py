@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.arrival import last_by_arrival
 from orderlake.plans import gold
 from orderlake.plans.sql import with_ctes
-from orderlake.streaming.io import BUCKET, REWRITTEN, stored_table
+from orderlake.streaming.io import BUCKET, REWRITTEN, store_row, stored_table
 
 BRONZE_DETAILS = ("name", "email", "phone")
 SILVER_DETAILS = ("user_name", "user_email", "user_phone")
@@ -76,7 +76,7 @@ class ErasedUsers:
             self._note("")
 
     def _note(self, path: str) -> None:
-        self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(f"{self.work}/table")
+        store_row(self.spark, f"{self.work}/table", path=path)
 
 
 def erase_users(pipeline, ids: DataFrame | None = None) -> DataFrame:

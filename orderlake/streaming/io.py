@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,11 +29,31 @@ def stored_table(spark: SparkSession, path: str, schema: T.StructType | str | No
         raise
 
 
+def at_once(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list:
+    """Run jobs that do not need each other at the same time, and return their results in order.
+
+    Many are short, so most of their time is planning and committing, which would leave the executors idle.
+    All have ended when this returns or raises the first failure.
+    """
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
+
+
 def ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Make sure a folder a stream reads from exists, by writing zero rows to it once."""
     if stored_table(spark, path, schema) is not None:
         return
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    columns = [F.lit(None).cast(c.dataType).alias(c.name) for c in schema]
+    spark.range(1).select(*columns).where(F.lit(False)).write.mode("append").parquet(path)
+
+
+def store_row(spark: SparkSession, path: str, **values: bool | int | str | Column) -> None:
+    """Replace what is stored at ``path`` by one row of these values.
+
+    Made of literals, it needs a single task and no Python worker; every run stores several such rows.
+    """
+    columns = [F.lit(value).alias(name) for name, value in values.items()]
+    spark.range(0, 1, 1, 1).select(*columns).write.mode("overwrite").parquet(path)
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:

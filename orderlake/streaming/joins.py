@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.streaming.io import stored_table
+from orderlake.streaming.io import store_row, stored_table
 
 
 class JoinLayout(NamedTuple):
@@ -44,7 +44,7 @@ def kept_layout(spark: SparkSession, path: str, first: JoinLayout) -> JoinLayout
 
 
 def keep_layout(spark: SparkSession, path: str, layout: JoinLayout) -> None:
-    spark.createDataFrame([tuple(layout)], "hot_keys array<bigint>, buckets int").coalesce(1).write.mode("overwrite").parquet(path)
+    store_row(spark, path, hot_keys=F.lit(layout.hot_keys).cast("array<bigint>"), buckets=F.lit(layout.buckets).cast("int"))
 
 
 class Seen(NamedTuple):
@@ -66,7 +66,7 @@ def take_new(batch: DataFrame, batch_id: int, path: str) -> tuple[Seen, Seen]:
     before = Seen() if row is None or row[0] is None else Seen(*row)
     newest = {r[0]: r[1] for r in batch.groupBy("side").agg(F.max("batch_id")).collect()}
     after = Seen(*[max(old, newest.get(side, old)) for side, old in before._asdict().items()])
-    spark.createDataFrame([tuple(after)], "left bigint, right bigint").coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    store_row(spark, f"{path}/batch_id={batch_id}", **{side: F.lit(number).cast("bigint") for side, number in after._asdict().items()})
     return before, after
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import functions as F
 
 from orderlake.plans.model import OrderModel
 from orderlake.schemas import feed_schema
 from orderlake.session import new_workspace
-from orderlake.streaming import io
+from orderlake.streaming import io, pipeline
 from orderlake.streaming import reports as sreports
 from orderlake.streaming.dedup import first_versions
 from orderlake.streaming.pipeline import IncrementalPipeline
@@ -335,3 +336,31 @@ def test_a_join_that_stopped_takes_the_same_rows_again(spark, monkeypatch):
     assert p.silver_table("cleaned_order").count() == golden.COUNTS["cleaned_order"][1]
     assert p.silver_table("cleaned_order_item").count() == golden.COUNTS["cleaned_order_item"][1]
     assert norm(p.gold_table("fact_daily_order").collect()) == norm(golden.FACT[2])
+
+
+def test_gold_tables_are_written_at_the_same_time(spark, monkeypatch):
+    """Each write waits for the others, so one after the other they would never end."""
+    others, written = threading.Barrier(3, timeout=60), []
+
+    def write(df, path, table):
+        others.wait()
+        written.append(table)
+
+    monkeypatch.setattr(pipeline, "write_gold", write)
+    IncrementalPipeline(spark, new_workspace(spark, "at-once"), gold_refresh="full").run_gold()
+    assert sorted(written) == ["dim_product", "dim_user", "fact_daily_order"]
+
+
+def test_a_failed_job_is_raised_after_the_others_have_ended(spark):
+    failed, ended = threading.Event(), []
+
+    def fail():
+        failed.set()
+        raise ValueError("no")
+
+    def wait():
+        ended.append(failed.wait(60))
+
+    with pytest.raises(ValueError):
+        io.at_once(spark, [fail, wait])
+    assert ended == [True]
