@@ -47,7 +47,7 @@ def ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.range(1).select(*columns).where(F.lit(False)).write.mode("append").parquet(path)
 
 
-def store_row(spark: SparkSession, path: str, **values: bool | int | str | Column) -> None:
+def store_row(spark: SparkSession, path: str, /, **values: bool | int | str | Column) -> None:
     """Replace what is stored at ``path`` by one row of these values.
 
     Made of literals, it needs a single task and no Python worker; every run stores several such rows.
